@@ -4,7 +4,9 @@ A raw line is parsed once (``parse_line``) and every field is read from the
 variant value.  ``node`` returns SQL NULL for an absent path and a variant
 null for an explicit JSON null, so presence, nullness and type can be told
 apart without parsing the text again.  All functions are built-in
-expressions, so they run inside whole-stage code generation.
+expressions, so they run inside whole-stage code generation.  Type tests
+read the value's JSON text or probe it with a cast that copies nothing,
+rather than computing its schema, which would walk a whole payload.
 """
 
 from __future__ import annotations
@@ -36,11 +38,6 @@ def node(v: Column | str, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def json_type(n: Column) -> Column:
-    """Type name of a variant: STRING, BIGINT, INT, BOOLEAN, DOUBLE, DECIMAL(p,s), VOID, OBJECT<..>, ARRAY<..>."""
-    return F.schema_of_variant(n)
-
-
 def is_present(n: Column) -> Column:
     """The key exists and its value is not JSON null."""
     return n.isNotNull() & ~F.is_variant_null(n)
@@ -52,43 +49,60 @@ def exists(n: Column) -> Column:
 
 
 def is_object(n: Column) -> Column:
-    """The value is a JSON object (``{}`` included)."""
-    return F.try_variant_get(n, "$", "map<string,variant>").isNotNull()
+    """The value is a JSON object (``{}`` included).
+
+    Casting to a struct of one probe field succeeds exactly for objects and
+    copies nothing, unlike a cast to a map or a schema computation.
+    """
+    return F.try_variant_get(n, "$", "struct<`__probe`: variant>").isNotNull()
+
+
+def json_text(n: Column) -> Column:
+    """The value as JSON text (``"a"`` for strings, ``null`` for JSON null); NULL when absent."""
+    return F.to_json(n)
+
+
+def _is_string(n: Column) -> Column:
+    return json_text(n).startswith('"')
 
 
 def is_container(n: Column) -> Column:
-    t = json_type(n)
-    return t.startswith("OBJECT") | t.startswith("ARRAY")
+    j = json_text(n)
+    return j.startswith("{") | j.startswith("[")
 
 
 def as_text(n: Column) -> Column:
     """Strings as they are, other scalars as their JSON text; NULL for null, objects and arrays."""
-    return F.when(is_present(n) & ~is_container(n), F.try_variant_get(n, "$", "string"))
+    j = json_text(n)
+    return F.when(j.startswith('"'), F.try_variant_get(n, "$", "string")).when(
+        ~(j.startswith("{") | j.startswith("[") | (j == "null")), j
+    )
 
 
 def as_string(n: Column) -> Column:
     """The value when it is a JSON string, else NULL."""
-    return F.when(json_type(n) == "STRING", F.try_variant_get(n, "$", "string"))
+    return F.when(_is_string(n), F.try_variant_get(n, "$", "string"))
 
 
 def as_long(n: Column) -> Column:
     """A JSON integer, or a string of an optional minus sign and digits, as BIGINT; else NULL.
 
     Reading the text first keeps 1.5 from being truncated to 1 and keeps
-    integers beyond 64 bits from wrapping.
+    integers beyond 64 bits from wrapping; objects and arrays never match.
     """
-    text = F.when(~is_container(n), F.try_variant_get(n, "$", "string"))
+    text = F.try_variant_get(n, "$", "string")
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def as_boolean(n: Column) -> Column:
     """A JSON true or false, else NULL (the string "true" is not a boolean)."""
-    return F.when(json_type(n) == "BOOLEAN", F.try_variant_get(n, "$", "boolean"))
+    j = json_text(n)
+    return F.when(j == "true", F.lit(True)).when(j == "false", F.lit(False))
 
 
 def is_blank_or_missing(n: Column) -> Column:
     """Absent, JSON null, or a string of only white space (tabs included)."""
-    blank_string = (json_type(n) == "STRING") & F.try_variant_get(n, "$", "string").rlike(BLANK_TEXT)
+    blank_string = _is_string(n) & F.try_variant_get(n, "$", "string").rlike(BLANK_TEXT)
     return ~F.coalesce(is_present(n), F.lit(False)) | F.coalesce(blank_string, F.lit(False))
 
 
@@ -104,12 +118,23 @@ def object_keys(n: Column) -> Column:
 
 def value_type_name(n: Column) -> Column:
     """JSON type name of a value: array, boolean, null, number, object or string."""
-    t = json_type(n)
+    j = json_text(n)
     return (
-        F.when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "VOID", "null")
+        F.when(is_object(n), "object")
+        .when(j.startswith("["), "array")
+        .when(j.startswith('"'), "string")
+        .when(j.isin("true", "false"), "boolean")
+        .when(j == "null", "null")
         .otherwise("number")
     )
+
+
+def fence(df):
+    """Materialise computed columns so that later filters read them instead of repeating their expressions.
+
+    The optimizer pushes a filter below the projection that computes the
+    columns it tests and substitutes their expressions, which repeats the
+    expensive JSON work inside the filter.  A one-row generator per input row
+    cannot be filtered through, so each expression runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

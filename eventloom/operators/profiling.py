@@ -167,7 +167,7 @@ def archive_audit(lines: DataFrame, known: list[str] | None = None, sample_size:
     all_present = functools.reduce(lambda a, b: a & b, core_present.values())
     incomplete = ok & ~F.coalesce(all_present, F.lit(False))
     type_node = J.node(v, "$.type")
-    unknown = ok & (J.json_type(type_node) == "STRING") & ~J.as_string(type_node).isin(known_types)
+    unknown = ok & ~J.as_string(type_node).isin(known_types)
     flagged = rows.select(
         "source_file",
         "line_no",

@@ -48,42 +48,54 @@ def check_lines(lines: DataFrame, as_of: dt.datetime | str, check_ids: bool = Tr
 
     Adds ``v`` (the parsed variant), ``created_ts`` (the parsed created_at),
     ``errors`` (sorted rule names) and ``is_valid``.  ``check_ids=False``
-    skips the actor and repo id rules.
+    skips the actor and repo id rules.  The envelope fields are read once into
+    columns of their own, which keeps each projection small enough for code
+    generation, and the result is fenced so filters on ``is_valid`` do not
+    repeat the work.
     """
-    v = J.parse_line(F.col("line"))
-    parsed = non_blank(lines).withColumn("v", v)
+    base = [c for c in lines.columns]
+    parsed = non_blank(lines).withColumn("v", J.parse_line(F.col("line")))
     v = F.col("v")
-
-    single_object = J.is_single_json_value(F.col("line")) & J.is_object(v)
+    keys = ["id", "type", "created_at", "actor", "repo", "payload"]
+    envelope = parsed.select(
+        *base,
+        "v",
+        (J.is_single_json_value(F.col("line")) & J.is_object(v)).alias("_single"),
+        *[J.node(v, f"$.{k}").alias(f"_{k}") for k in keys],
+    )
     shapes_ok = F.lit(True)
     for key in OBJECT_KEYS:
-        n = J.node(v, f"$.{key}")
+        n = F.col(f"_{key}")
         shapes_ok = shapes_ok & (~J.is_present(n) | J.is_object(n))
-    malformed = ~F.coalesce(single_object & shapes_ok, F.lit(False))
-
-    created_text = J.as_text(J.node(v, "$.created_at"))
-    created_missing = J.is_blank_or_missing(J.node(v, "$.created_at"))
-    parsed = parsed.withColumn("created_ts", parse_iso_instant(created_text))
-    created_ts = F.col("created_ts")
+    malformed = ~F.coalesce(F.col("_single") & shapes_ok, F.lit(False))
+    created_missing = J.is_blank_or_missing(F.col("_created_at"))
 
     checks = [
-        _rule(J.is_blank_or_missing(J.node(v, "$.id")), "id_missing"),
-        _rule(J.is_blank_or_missing(J.node(v, "$.type")), "type_missing"),
+        _rule(J.is_blank_or_missing(F.col("_id")), "id_missing"),
+        _rule(J.is_blank_or_missing(F.col("_type")), "type_missing"),
         _rule(created_missing, "created_at_missing"),
-        _rule(J.is_blank_or_missing(J.node(v, "$.actor")), "actor_missing"),
-        _rule(J.is_blank_or_missing(J.node(v, "$.repo")), "repo_missing"),
-        _rule(~created_missing & created_ts.isNull(), "created_at_invalid"),
-        _rule(created_ts > ts_lit(as_of), "created_at_future"),
+        _rule(J.is_blank_or_missing(F.col("_actor")), "actor_missing"),
+        _rule(J.is_blank_or_missing(F.col("_repo")), "repo_missing"),
+        _rule(~F.col("_created_missing") & F.col("created_ts").isNull(), "created_at_invalid"),
+        _rule(F.col("created_ts") > ts_lit(as_of), "created_at_future"),
     ]
     if check_ids:
         for parent in ("actor", "repo"):
-            parent_node = J.node(v, f"$.{parent}")
-            ident = J.as_long(J.node(v, f"$.{parent}.id"))
-            bad = J.is_present(parent_node) & (ident.isNull() | (ident < 0))
+            ident = J.as_long(J.node(F.col(f"_{parent}"), "$.id"))
+            bad = J.is_present(F.col(f"_{parent}")) & (ident.isNull() | (ident < 0))
             checks.append(_rule(bad, f"{parent}_id_invalid"))
 
-    errors = F.when(malformed, F.array(F.lit("malformed"))).otherwise(F.array_sort(F.array_compact(F.array(*checks))))
-    return parsed.withColumn("errors", errors).withColumn("is_valid", F.size("errors") == 0)
+    timed = envelope.select(
+        "*",
+        parse_iso_instant(J.as_text(F.col("_created_at"))).alias("created_ts"),
+        created_missing.alias("_created_missing"),
+        malformed.alias("_malformed"),
+    )
+    errors = F.when(F.col("_malformed"), F.array(F.lit("malformed"))).otherwise(
+        F.array_sort(F.array_compact(F.array(*checks)))
+    )
+    judged = timed.select(*base, "v", "created_ts", errors.alias("errors"))
+    return J.fence(judged.withColumn("is_valid", F.size("errors") == 0))
 
 
 def validate_events(lines: DataFrame, as_of: dt.datetime | str, check_ids: bool = True) -> DataFrame:

@@ -36,6 +36,19 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_LINE).parquet(path)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores when the input has fewer partitions than cores.
+
+    Parsing JSON is the costly step, and a few large files (or one Parquet
+    row group) would otherwise be parsed by a few tasks.  Inputs of many
+    files already have enough partitions and are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def non_blank(lines: DataFrame) -> DataFrame:
-    """Lines holding at least one non-white-space character."""
-    return lines.where(F.col("line").rlike(r"\S"))
+    """Lines holding at least one non-white-space character, spread for parsing."""
+    return spread(lines.where(F.col("line").rlike(r"\S")))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType, StringType, DateType
 
 from eventloom.functions.time import date_lit, to_instant
 from eventloom.schemas import FLAT_COLUMNS, FLAT_EVENT
+from eventloom.session import path_exists
 
 EVENT_PARTITIONS = ["event_date", "source_file"]
 
@@ -110,3 +111,33 @@ def expire_partitions(spark: SparkSession, table: str, as_of: dt.datetime | str,
 
 def flat_only(df: DataFrame) -> DataFrame:
     return df.select(*FLAT_COLUMNS)
+
+
+def archive_date(source_file) -> F.Column:
+    """UTC date an archive covers, from its name (``YYYY-MM-DD-H.json.gz``); NULL for other names."""
+    return F.to_date(F.regexp_extract(source_file, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-", 1), "yyyy-MM-dd")
+
+
+def replace_file_rows(
+    spark: SparkSession, rows: DataFrame, files: DataFrame, path: str, partition_by: list[str] | None = None
+) -> None:
+    """Replace every row of the given source files in a table keyed by ``source_file``.
+
+    Stored rows of other files are kept; the processed files' old rows are
+    dropped even when the new run gives them none.  Without ``partition_by``
+    the whole table is rewritten (for small tables such as the audit); with
+    it, only the partitions the processed files touch are rewritten.
+    """
+    done = files.select("source_file").distinct()
+    merged = rows
+    if path_exists(spark, path):
+        current = spark.read.parquet(path)
+        if partition_by:
+            touched = rows.select(*partition_by).distinct()
+            current = current.join(touched, partition_by, "left_semi")
+        merged = current.join(done, "source_file", "left_anti").unionByName(rows)
+    staged = merged.checkpoint()
+    if partition_by:
+        write_partitioned(staged, path, partition_by)
+    else:
+        staged.write.mode("overwrite").parquet(path)
