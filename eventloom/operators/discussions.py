@@ -36,9 +36,13 @@ def url_host(url):
 
 
 def stories(items: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """Story-kind items (story, job, poll, pollopt) as the stories table, one row per id."""
+    """Story-kind items (story, job, poll, pollopt) as the stories table, one row per id.
+
+    The latest fetch of each id decides its kind, as for comments, so an id
+    is never both a story and a comment.
+    """
     stamp = ts_lit(as_of)
-    rows = latest_items(items.where(F.col("type").isin(STORY_KINDS)))
+    rows = latest_items(items).where(F.col("type").isin(STORY_KINDS))
     return rows.select(
         F.col("id").alias("story_id"),
         "by",

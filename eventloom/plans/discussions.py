@@ -73,8 +73,8 @@ def top_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TOP_STORIES_SQL = """
 WITH latest AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM forum_items
-                 WHERE type IN ('story', 'job', 'poll', 'pollopt')) WHERE rn = 1)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM forum_items)
+  WHERE rn = 1 AND type IN ('story', 'job', 'poll', 'pollopt'))
 SELECT id AS story_id, title, url, score, descendants AS comment_count,
        date_trunc('hour', to_timestamp("time")) AS hour
 FROM latest WHERE to_timestamp("time") >= TIMESTAMPTZ '2024-06-28 00:00:00+00'
