@@ -156,6 +156,10 @@ def reconcile_totals(reconciled: DataFrame) -> DataFrame:
 def archive_audit(lines: DataFrame, known: list[str] | None = None, sample_size: int = 20) -> DataFrame:
     """Per archive file: record counts, invalid and incomplete records, unknown types, core presence, type mix, verdict.
 
+    Lines are parsed once: the narrow per-line flags are hash-partitioned by
+    file and checkpointed (which keeps that partitioning), so the counts, the
+    type mix and the samples all read them without another parse or shuffle.
+    A file is one hourly archive, so no group grows beyond one file's lines.
     Failing-line samples are limited per file before they are gathered, so a
     file of bad lines sends at most ``sample_size`` numbers.
     """
@@ -176,7 +180,7 @@ def archive_audit(lines: DataFrame, known: list[str] | None = None, sample_size:
         F.coalesce(unknown, F.lit(False)).alias("_unknown"),
         F.when(ok, J.as_text(type_node)).alias("_type"),
         *[F.coalesce(c, F.lit(False)).alias(f"_has_{k}") for k, c in core_present.items()],
-    )
+    ).repartition("source_file").checkpoint()
     least_presence = F.least(*[F.count_if(F.col(f"_has_{k}")) for k in CORE_KEYS])
     counts = flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("total_records"),
