@@ -115,12 +115,20 @@ def comment_subtree(comment_table: DataFrame, root_id: int | None = None) -> Dat
     """The reply tree under one comment (by default the smallest id), with depth below it.
 
     The root is the terminal of ``resolve_chains``; chains that reach a story
-    or an absent id first are outside the tree.
+    or an absent id first are outside the tree.  Every reply under the root
+    has the root's story (both NULL when the root's chain is unresolved), so
+    only the comments of that story are walked.
     """
     root = comment_table.agg(F.min("comment_id").alias("id")) if root_id is None else (
         comment_table.sparkSession.range(1).select(F.lit(root_id).cast("bigint").alias("id"))
     )
-    nodes = comment_table.join(root, comment_table["comment_id"] == root["id"], "left_anti").select(
+    root_story = comment_table.join(root, comment_table["comment_id"] == root["id"], "left_semi").select(
+        F.col("story_id").alias("_root_story")
+    )
+    same_story = comment_table.join(
+        root_story, comment_table["story_id"].eqNullSafe(root_story["_root_story"]), "left_semi"
+    )
+    nodes = same_story.join(root, same_story["comment_id"] == root["id"], "left_anti").select(
         F.col("comment_id").alias("id"), F.col("parent_id").alias("parent")
     )
     chains = resolve_chains(nodes, root)

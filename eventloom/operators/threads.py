@@ -5,9 +5,18 @@ following parent links and the number of non-terminal nodes passed on the way.
 It uses pointer doubling: each round joins the unresolved nodes with the
 node table once, so every pointer jumps twice as far as in the round before,
 and a chain of length L resolves in about log2(L) rounds, whatever L is.
-A chain whose hop count exceeds the number of nodes must contain a cycle and
-ends unresolved, as does a chain that reaches an absent id.  The state is
-checkpointed every round, which cuts the lineage of the iteration.
+
+A chain that reaches an absent id ends unresolved at once.  Cycles are found
+without walking them: on a chain that does end, the unresolved node nearest
+the end always points at a resolved node, so every round resolves at least
+one node while such chains remain.  A round that resolves nothing therefore
+leaves only nodes on or leading into cycles, and they end unresolved; the
+number of rounds depends on the longest chain, not on the size of the forest.
+
+Every round's state is written once as a Parquet table under the session's
+checkpoint folder and read back, which cuts the lineage (and the plan) of the
+iteration while computing the round's join only once; a lost executor then
+costs a re-read of the last round, not a replay of all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.session import join_path, work_dir
+
 
 def resolve_chains(nodes: DataFrame, terminals: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Resolve ``nodes(id, parent)`` against ``terminals(id)``.
@@ -24,7 +35,6 @@ def resolve_chains(nodes: DataFrame, terminals: DataFrame, max_rounds: int = 64)
     (0 when the parent is a terminal); both NULL for chains ending at an
     absent id or in a cycle.  Node and terminal ids must be disjoint.
     """
-    node_count = nodes.count()
     term = terminals.select(F.col("id").alias("_tid")).distinct()
     node_ids = nodes.select(F.col("id").alias("_nid"))
 
@@ -40,11 +50,13 @@ def resolve_chains(nodes: DataFrame, terminals: DataFrame, max_rounds: int = 64)
             (F.col("_tid").isNotNull() | F.col("_nid").isNull()).alias("done"),
         )
     )
-    state = start.checkpoint()
-    for _ in range(max_rounds):
-        active = state.where(~F.col("done"))
-        if active.isEmpty():
+    folder = work_dir(nodes.sparkSession, "chains")
+    state = _settle(start, join_path(folder, "round-0"))
+    remaining = _unresolved(state)
+    for round_no in range(1, max_rounds + 1):
+        if remaining == 0:
             break
+        active = state.where(~F.col("done"))
         b = state.select(
             F.col("id").alias("_bid"),
             F.col("ptr").alias("_bptr"),
@@ -53,18 +65,31 @@ def resolve_chains(nodes: DataFrame, terminals: DataFrame, max_rounds: int = 64)
             F.col("done").alias("_bdone"),
         )
         jumped = active.join(b, active["ptr"] == b["_bid"], "left")
-        hops = F.col("passed") + 1 + F.col("_bpassed")
         resolved_ahead = F.coalesce(F.col("_bdone"), F.lit(True))
         stepped = jumped.select(
             "id",
             F.when(resolved_ahead, F.col("ptr")).otherwise(F.col("_bptr")).alias("ptr"),
-            hops.alias("passed"),
+            (F.col("passed") + 1 + F.col("_bpassed")).alias("passed"),
             F.when(resolved_ahead, F.col("_bterm")).alias("terminal"),
-            (resolved_ahead | (hops > node_count)).alias("done"),
+            resolved_ahead.alias("done"),
         )
-        state = state.where("done").unionByName(stepped).checkpoint()
+        state = _settle(state.where("done").unionByName(stepped), join_path(folder, f"round-{round_no}"))
+        now = _unresolved(state)
+        if now == remaining:
+            break
+        remaining = now
     return state.select(
         "id",
         "terminal",
         F.when(F.col("terminal").isNotNull(), F.col("passed")).alias("passed"),
     )
+
+
+def _settle(state: DataFrame, path: str) -> DataFrame:
+    """Write one round's state and read it back as a plan with no lineage."""
+    state.write.parquet(path)
+    return state.sparkSession.read.parquet(path)
+
+
+def _unresolved(state: DataFrame) -> int:
+    return state.where(~F.col("done")).count()

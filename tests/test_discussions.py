@@ -69,6 +69,48 @@ def test_resolve_chains_cycles_and_depth(spark):
     assert got[900] == (None, None) and got[901] == (None, None) and got[902] == (None, None)
 
 
+def test_resolve_chains_matches_walk_on_mixed_forest(spark):
+    # A made-up forest: long chains under terminals, long cycles with tails
+    # leading into them, and chains ending at absent ids, so that rounds keep
+    # resolving chains while the cycles stay unresolved.
+    import random
+
+    rng = random.Random(7)
+    parent = {}
+    next_id = 1000
+    for terminal in (1, 2, 3):
+        prev = terminal
+        for _ in range(rng.randint(1, 300)):
+            parent[next_id], prev = prev, next_id
+            next_id += 1
+    for length in (1, 2, 3, 64, 97):
+        ring = list(range(next_id, next_id + length))
+        next_id += length
+        for a, b in zip(ring, ring[1:] + ring[:1]):
+            parent[a] = b
+        prev = ring[0]
+        for _ in range(rng.randint(0, 40)):
+            parent[next_id], prev = prev, next_id
+            next_id += 1
+    for _ in range(30):
+        parent[next_id] = rng.choice(list(parent)) if rng.random() < 0.8 else 10**9 + next_id
+        next_id += 1
+
+    def walk_one(node):
+        seen, hops, at = set(), 0, parent[node]
+        while at in parent:
+            if at in seen:
+                return (None, None)
+            seen.add(at)
+            at, hops = parent[at], hops + 1
+        return (at, hops) if at in (1, 2, 3) else (None, None)
+
+    df = spark.createDataFrame(list(parent.items()), "id bigint, parent bigint")
+    terms = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
+    got = {r.id: (r.terminal, r.passed) for r in resolve_chains(df, terms).collect()}
+    assert got == {n: walk_one(n) for n in parent}
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_comment_subtree(spark, scale):
     folder = tables(scale)
