@@ -12,6 +12,7 @@ from eventloom.functions.time import to_instant, ts_lit
 from eventloom.operators.analytics import on_day
 from eventloom.operators.dedup import latest_per_key
 from eventloom.operators.threads import resolve_chains
+from eventloom.session import materialize
 
 STORY_KINDS = ["story", "job", "poll", "pollopt"]
 
@@ -70,9 +71,11 @@ def comments(items: DataFrame, as_of: dt.datetime | str) -> DataFrame:
 
     Roots and depths come from ``resolve_chains`` over the whole forest, so
     chains of any length resolve and cycles or absent parents end with NULL.
+    The latest fetch of every item is computed once and written, since the
+    chain walk, the story ids and the parent authors all read it.
     """
     stamp = ts_lit(as_of)
-    latest = latest_items(items)
+    latest = materialize(latest_items(items), "latest-items")
     comment_rows = latest.where(F.col("type") == "comment")
     story_ids = latest.where(F.col("type").isin(STORY_KINDS)).select("id")
     chains = resolve_chains(comment_rows.select("id", "parent"), story_ids)

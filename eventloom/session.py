@@ -89,3 +89,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet in a fresh work folder and read it back.
+
+    Used for an intermediate table that several later steps read: it is
+    computed once, each reader prunes it to its own columns, and its lineage
+    is cut, so a lost executor costs a re-read rather than a recomputation.
+    """
+    path = join_path(work_dir(df.sparkSession, name), "data")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
