@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType, StringType, DateType
 
 from eventloom.functions.time import date_lit, to_instant
 from eventloom.schemas import FLAT_COLUMNS, FLAT_EVENT
-from eventloom.session import path_exists
+from eventloom.session import materialize, path_exists
 
 EVENT_PARTITIONS = ["event_date", "source_file"]
 
@@ -136,7 +136,7 @@ def replace_file_rows(
             touched = rows.select(*partition_by).distinct()
             current = current.join(touched, partition_by, "left_semi")
         merged = current.join(done, "source_file", "left_anti").unionByName(rows)
-    staged = merged.checkpoint()
+    staged = materialize(merged, "replace")
     if partition_by:
         write_partitioned(staged, path, partition_by)
     else:
