@@ -220,3 +220,19 @@ def test_split_archives_round_trip(spark, tmp_path):
     assert sum(m.line_count for m in manifest) == len(raw)
     text = spark.read.text(str(tmp_path / "chunks" / "chunks")).count()
     assert text == len(raw)
+
+
+def test_materialize_round_trip_in_fresh_folders(spark):
+    from eventloom.session import checkpoint_dir, materialize
+
+    # Made-up rows, including NULLs and a repeated row.
+    df = spark.createDataFrame(
+        [(1, "a", None), (2, None, 2.5), (2, None, 2.5), (None, "", 0.0)], "k bigint, s string, x double"
+    )
+    once = materialize(df, "probe")
+    twice = materialize(df, "probe")
+    assert sorted(once.collect(), key=repr) == sorted(df.collect(), key=repr)
+    paths = once.inputFiles() + twice.inputFiles()
+    base = checkpoint_dir(spark).replace("file:", "")
+    assert all(base in p for p in paths)
+    assert set(once.inputFiles()).isdisjoint(twice.inputFiles())
