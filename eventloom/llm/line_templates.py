@@ -3,9 +3,10 @@
 Lines are parsed by a tree of fixed depth: first by their number of tokens, then by
 their first ``LEADING`` tokens, where a token with a digit counts as a variable field.
 Within a leaf a token is part of the template if enough documents have it at its
-place; all others are variable fields too.  A line whose constant tokens make up at
-least ``CONSTANT`` of it recurs if ``least`` documents share its template.  Recurring
-lines stay in the document with the smallest id and leave the others.
+place; all others are variable fields too.  A line recurs if ``least`` documents share
+its template, which must be constant for at least ``FIXED`` of its tokens and, with the
+fields that hold digits, for ``ALIKE``.  Recurring lines stay in the document with the
+smallest id and leave the others.
 
 Only lines of leaves that enough documents share are shuffled, equal lines as one row
 with a count, so a line that a third of all documents hold costs no more than others.
@@ -30,61 +31,68 @@ from eventloom.llm.frames import map_batches, table, texts_of
 from eventloom.llm.sketch import bit_map
 from eventloom.session import materialize
 
-LEADING, CONSTANT = 3, 0.8
+LEADING = 3
+ALIKE, FIXED = 0.8, 0.5
 FIELD = "<*>"
-VARIABLE = re.compile(r"\S*\d\S*")
+DIGIT = re.compile(r"\d")
 
 
 def masked(line: str) -> list[str]:
     """Tokens of a line, those with a digit as a variable field."""
-    return VARIABLE.sub(FIELD, line).split()
+    tokens = line.split()
+    return [FIELD if DIGIT.search(t) else t for t in tokens] if DIGIT.search(line) else tokens
 
 
-def leaf(tokens: list[str]) -> int:
-    """Key of the tree's leaf for a line."""
-    return xxhash.xxh3_64_intdigest(" ".join([str(len(tokens)), *tokens[:LEADING]]).encode("utf-8", "replace")) - (1 << 63)
+def key_of(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def leaves(text: str) -> Iterator[tuple[int, str]]:
-    """Leaf and masked form of each distinct line that is not blank."""
-    for line in {" ".join(masked(x)) for x in set(text.split("\n"))} - {""}:
-        yield leaf(line.split(" ")), line
+def leaves(text: str) -> dict[str, int]:
+    """Masked form of each distinct line that is not blank, and its leaf in the tree."""
+    found = {}
+    for line in set(text.split("\n")):
+        if tokens := masked(line):
+            found[" ".join(tokens)] = key_of(" ".join([str(len(tokens)), *tokens[:LEADING]]))
+    return found
 
 
 def recurring_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Masked lines to drop (``line``), by document."""
+    """Keys of the masked lines to drop (``line``), by document."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     kind = docs.schema[id_col].dataType.simpleString()
 
     def leaf_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([k for t in texts_of(batch["text"]) for k in {k for k, _ in leaves(t)}], pa.int64())], ["key"])
+        return pa.RecordBatch.from_arrays([pa.array([k for t in texts_of(batch["text"]) for k in set(leaves(t).values())], pa.int64())], ["key"])
 
     shared = bit_map(materialize(map_batches(rows.select("text"), leaf_keys, "key long").groupBy("key").count().where(F.col("count") >= least).select("key"), "leaves"))
 
     def lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(doc, key, line) for doc, text in enumerate(texts_of(batch["text"])) for key, line in leaves(text)]
-        own = [f for f, keep in zip(found, shared.holds(np.array([k for _, k, _ in found], dtype=np.int64))) if keep]
-        doc, key, line = zip(*own) if own else ((), (), ())
-        return pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(doc, pa.int64())), pa.array(key, pa.int64()), pa.array(line, pa.string())], ["doc_id", "leaf", "line"])
-
-    held = materialize(map_batches(rows, lines, f"doc_id {kind}, leaf long, line string"), "shared-lines")
-    distinct = materialize(held.groupBy("leaf", "line").agg(F.count("*").alias("n")), "distinct-lines")
-    tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    constant = tokens.where(F.col("token") != FIELD).groupBy("leaf", "place", "token").agg(F.sum("n").alias("holders")).where(F.col("holders") >= least)
+        found = [(doc, leaf, line) for doc, text in enumerate(texts_of(batch["text"])) for line, leaf in leaves(text).items()]
+        keep = shared.holds(np.array([leaf for _, leaf, _ in found], dtype=np.int64))
+        own = [(doc, leaf, key_of(line), line) for (doc, leaf, line), k in zip(found, keep) if k]
+        doc, *columns = zip(*own) if own else [()] * 4
+        kinds = (pa.int64(), pa.int64(), pa.string())
+        return pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(doc, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "leaf", "line", "tokens"])
+
+    held = materialize(map_batches(rows, lines, f"doc_id {kind}, leaf long, line long, tokens string"), "shared-lines")
+    distinct = held.groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
+    tokens = materialize(distinct.select("leaf", "line", "n", F.posexplode(F.split("tokens", " ")).alias("place", "token")).withColumn("token", F.when(F.col("token") != FIELD, F.xxhash64("token"))), "line-tokens")
+    constant = tokens.where("token is not null").groupBy("leaf", "place", "token").agg(F.sum("n").alias("holders")).where(F.col("holders") >= least)
     parsed = tokens.join(constant, ["leaf", "place", "token"], "left").withColumn("constant", F.col("holders").isNotNull())
     part = F.when(F.col("constant"), F.xxhash64("place", "token")).otherwise(F.xxhash64("place"))
-    templates = parsed.groupBy("leaf", "line").agg(F.bit_xor(part).alias("template"), F.avg(F.col("constant").cast("int")).alias("share"))
-    templates = templates.where(F.col("share") >= CONSTANT).select("leaf", "line", "template")
-    uses = materialize(held.join(templates, ["leaf", "line"]), "template-lines")
+    alike, fixed = F.avg((F.col("constant") | F.col("token").isNull()).cast("int")), F.avg(F.col("constant").cast("int"))
+    templates = parsed.groupBy("leaf", "line").agg(F.bit_xor(part).alias("template"), alike.alias("alike"), fixed.alias("fixed"))
+    templates = templates.where((F.col("alike") >= ALIKE) & (F.col("fixed") >= FIXED)).select("leaf", "line", "template")
+    uses = materialize(held.select("doc_id", "leaf", "line").join(templates, ["leaf", "line"]), "template-lines")
     recurring = uses.select("leaf", "template", "doc_id").distinct().groupBy("leaf", "template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
     return uses.join(recurring.where(F.col("docs") >= least), ["leaf", "template"]).where("doc_id <> first").select("doc_id", "line")
 
 
-def without_lines(text: str | None, lines: list[str] | None) -> str | None:
+def without_lines(text: str | None, lines: list[int] | None) -> str | None:
     if text is None or not lines:
         return text
     gone = set(lines)
-    return "\n".join(x for x in text.split("\n") if " ".join(masked(x)) not in gone)
+    return "\n".join(x for x in text.split("\n") if key_of(" ".join(masked(x))) not in gone)
 
 
 def drop_recurring_lines(spark, docs: DataFrame, tables_dir: str | None = None, least: int = 3) -> DataFrame:
