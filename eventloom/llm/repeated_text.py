@@ -205,6 +205,8 @@ def _sort_shards(shard: int):
                 if own:
                     yield slices(own)
                 continue
+            if all(row["n"] > 1 for row in own):
+                continue  # nothing is left to find
             held += own
             held_size += size
             if held_size >= shard:
