@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 BLANK_TEXT = r"^\s*$"
 
 
@@ -27,10 +27,12 @@ def is_single_json_value(line: Column) -> Column:
     """True when the text holds exactly one JSON value, surrounding white space allowed.
 
     The variant parser stops after the first value and ignores what follows it,
-    so the text is also read as the first element of a two-element array: any
-    trailing content either breaks that array or changes its length.
+    so the text is also read as the first and as the last element of a two-element
+    array: any trailing content breaks one of them or changes its length.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2, F.lit(False))
+    first = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    last = F.json_array_length(F.concat(F.lit("[0,"), line, F.lit("]"))) == 2
+    return F.coalesce(first & last, F.lit(False))
 
 
 def node(v: Column | str, path: str) -> Column:
@@ -87,10 +89,11 @@ def as_string(n: Column) -> Column:
 def as_long(n: Column) -> Column:
     """A JSON integer, or a string of an optional minus sign and digits, as BIGINT; else NULL.
 
-    Reading the text first keeps 1.5 from being truncated to 1 and keeps
+    Looking at the number's own type keeps 1.5 and 1.0 out and keeps
     integers beyond 64 bits from wrapping; objects and arrays never match.
     """
-    text = F.try_variant_get(n, "$", "string")
+    whole = F.when(F.schema_of_variant(n) == "BIGINT", json_text(n))  # 1.0 has a decimal type, though its text is 1
+    text = F.when(_is_string(n), F.try_variant_get(n, "$", "string")).otherwise(whole)
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 

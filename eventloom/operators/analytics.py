@@ -42,7 +42,7 @@ def event_type_summary(events: DataFrame, day: dt.date | str | None = None, exac
     )
 
 
-def daily_event_stats(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+def daily_event_stats(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (day, type): exact event count, approximate distinct logins."""
     return (
         events.select(utc_date(F.col("created_at")).alias("day"), "event_type", "actor_login")

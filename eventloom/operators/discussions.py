@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.joins import broadcast_if_small
 from eventloom.functions.time import to_instant, ts_lit
 from eventloom.operators.analytics import on_day
 from eventloom.operators.dedup import latest_per_key
@@ -202,7 +201,7 @@ def registrable_domain(rows: DataFrame, host_col: str, suffixes: DataFrame, key:
         F.array_join(F.slice("_labels", F.col("_i"), n - F.col("_i") + 1), ".").alias("_suffix"),
         (n - F.col("_i") + 1).alias("_len"),
     )
-    listed = broadcast_if_small(suffixes.select(F.lower("suffix").alias("_entry")).distinct())
+    listed = suffixes.select(F.lower("suffix").alias("_entry")).distinct()
     matched = candidates.join(listed, candidates["_suffix"] == listed["_entry"], "left")
     best = matched.groupBy(key).agg(
         F.max(F.when(F.col("_entry").isNotNull(), F.col("_len"))).alias("_best"), F.first("_labels").alias("_lab")

@@ -98,7 +98,7 @@ def field(v: Column, path: str, kind: str) -> Column:
         return J.as_long(n)
     if kind == "boolean":
         return J.as_boolean(n)
-    return J.as_text(n)
+    return J.as_string(n)
 
 
 def issue_labels(v: Column) -> Column:

@@ -30,8 +30,11 @@ def _distinct(col: str, exact: bool, rsd: float):
     return F.approx_count_distinct(col, rsd)
 
 
-def repo_daily_stats(events: DataFrame, exact: bool = False, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Daily rollup per repository name, counting every stored row."""
+def repo_daily_stats(events: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:
+    """Daily rollup per repository name, counting every stored row.
+
+    Contributors are counted exactly by default: most groups are small, where a sketch costs more than the logins.
+    """
     return (
         events.select(
             utc_date(F.col("created_at")).alias("day"), "repo_name", "event_type", "actor_login"

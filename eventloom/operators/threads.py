@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from eventloom.session import join_path, work_dir
 
 
-def resolve_chains(nodes: DataFrame, terminals: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame, terminals: DataFrame) -> DataFrame:
     """Resolve ``nodes(id, parent)`` against ``terminals(id)``.
 
     Returns ``id, terminal, passed``: ``terminal`` is the first terminal id
@@ -53,9 +53,9 @@ def resolve_chains(nodes: DataFrame, terminals: DataFrame, max_rounds: int = 64)
     folder = work_dir(nodes.sparkSession, "chains")
     state = _settle(start, join_path(folder, "round-0"))
     remaining = _unresolved(state)
-    for round_no in range(1, max_rounds + 1):
-        if remaining == 0:
-            break
+    round_no = 0
+    while remaining:
+        round_no += 1
         active = state.where(~F.col("done"))
         b = state.select(
             F.col("id").alias("_bid"),

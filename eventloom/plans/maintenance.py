@@ -51,7 +51,7 @@ def store_rollup(rollup: DataFrame, path: str) -> None:
 
 
 def refresh_repo_rollup(
-    spark: SparkSession, events_path: str, rollup_path: str, new_events: DataFrame, exact: bool = False
+    spark: SparkSession, events_path: str, rollup_path: str, new_events: DataFrame, exact: bool = True
 ) -> DataFrame:
     """Append new events to the day-partitioned event table and recompute the rollup's changed days.
 

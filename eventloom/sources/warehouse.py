@@ -115,7 +115,7 @@ def flat_only(df: DataFrame) -> DataFrame:
 
 def archive_date(source_file) -> F.Column:
     """UTC date an archive covers, from its name (``YYYY-MM-DD-H.json.gz``); NULL for other names."""
-    return F.to_date(F.regexp_extract(source_file, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-", 1), "yyyy-MM-dd")
+    return F.regexp_extract(source_file, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-", 1).try_cast("date")
 
 
 def replace_file_rows(
@@ -131,10 +131,11 @@ def replace_file_rows(
     done = files.select("source_file").distinct()
     merged = rows
     if path_exists(spark, path):
-        current = spark.read.parquet(path)
+        current = spark.read.schema(rows.schema).parquet(path)  # a table without rows has no files to tell its columns
         if partition_by:
-            touched = rows.select(*partition_by).distinct()
-            current = current.join(touched, partition_by, "left_semi")
+            touched = rows.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
+            current = current.join(touched, same, "left_semi")
         merged = current.join(done, "source_file", "left_anti").unionByName(rows)
     staged = materialize(merged, "replace")
     if partition_by:
