@@ -94,8 +94,10 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     dealt, order = with_successor(rows, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     known = F.col("doc_id").isNotNull()
-    df = add_fingerprint(dealt, "text", "prints").withColumn("hashes", hashes(F.col("prints")))
-    df = df.withColumns({"next": F.when(known, F.lead("text").over(order)), "next_hashes": F.when(known, F.lead("hashes").over(order))}).where("not guest")
+    # Texts are dealt out once, and hashed where they have arrived: the second window finds them in order.
+    df = dealt.withColumn("next", F.when(known, F.lead("text").over(order)))
+    df = add_fingerprint(df, "text", "prints").withColumn("hashes", hashes(F.col("prints")))
+    df = df.withColumn("next_hashes", F.when(known, F.lead("hashes").over(order))).where("not guest")
     df = df.withColumn("n_chars", F.length("text")).withColumn("cut", F.floor(F.col("n_chars") / 4).cast("int"))
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - F.col("cut")), F.substring(F.coalesce("next", F.lit("")), F.lit(1), F.col("cut")))
     df = add_fingerprint(df.withColumn("edited", edited), "edited", "edited_prints").withColumn("edited_hashes", hashes(F.col("edited_prints")))
