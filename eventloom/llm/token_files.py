@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.frames import map_batches, table, texts_of
-from eventloom.llm.tokens import Encoder, default_tokenizer
+from eventloom.llm.tokens import default_tokenizer, shared_encoder
 from eventloom.session import work_dir
 
 SCALE = 20  # frequencies add up to two to this power
@@ -120,7 +120,7 @@ def write(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2, id_col:
     head = f"part int, block int, ahead long, n long, doc_ids array<{kind}>, sizes array<int>"
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, block = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode, part, block = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         ahead = 0  # ids of the part before the block
         ids: list = []
         parts: list[np.ndarray] = []

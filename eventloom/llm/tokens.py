@@ -12,6 +12,7 @@ import os
 import re
 
 import numpy as np
+import tokenizers
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -72,3 +73,14 @@ class Encoder:
         for piece in set(rest).difference(self.cache):
             self.cache[piece] = self._piece(piece)
         return np.frombuffer(self._whole(first) + b"".join(map(self.cache.__getitem__, rest)), dtype=self.kind)
+
+
+def shared_encoder(path: str) -> Encoder:
+    """The process's encoder for a tokenizer file: later tasks of a worker know the pieces of earlier ones.
+
+    It is kept at the tokenizers library, because this module travels anew with every task.
+    """
+    kept = vars(tokenizers).setdefault("shared_encoders", {})
+    if path not in kept:
+        kept[path] = Encoder(path)
+    return kept[path]
