@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.time import ts_lit
-from eventloom.operators.dedup import latest_per_key
 
 
 def refresh_repositories(wide: DataFrame, as_of: dt.datetime | str) -> DataFrame:
@@ -68,10 +67,23 @@ def refresh_users(wide: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     )
 
 
-def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """Merge ``updates`` into ``target``: one row per key, the greatest ``version`` winning (NULL oldest).
+# Columns that an update may lack without their having changed.
+KEPT_OF_REPOSITORIES = ["pushed_at", "default_branch", "description", "language", "created_at", "stargazers_count", "forks_count", "topics"]
+KEPT_OF_USERS = ["site_admin", "name", "email", "type", "followers_count", "created_at"]
 
-    Applying the same updates twice gives the same table.
+
+def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str], version: str, kept: list[str] | None = None) -> DataFrame:
+    """Merge ``updates`` into ``target``: one row per key, the greatest ``version`` winning (NULL oldest, updates first on ties).
+
+    Columns in ``kept`` take their newest value that is not NULL, so an update that does not
+    carry them leaves what is known.  Applying the same updates twice gives the same table.
     """
-    merged = target.unionByName(updates, allowMissingColumns=True)
-    return latest_per_key(merged, keys, [F.col(version).desc_nulls_last()])
+    stored = target.withColumn("_age", F.struct(F.col(version).alias("version"), F.lit(0).alias("new")))
+    fresh = updates.withColumn("_age", F.struct(F.col(version).alias("version"), F.lit(1).alias("new")))
+    values = [
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_age")) if c in (kept or []) else F.col("_age")).alias(c)
+        for c in target.columns
+        if c not in keys
+    ]
+    merged = stored.unionByName(fresh, allowMissingColumns=True).groupBy(*keys).agg(*values)
+    return merged.select(*target.columns)

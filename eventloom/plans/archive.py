@@ -114,19 +114,19 @@ def pr_merge_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repository dimension from the archives, upserted into a fresh table and read back."""
     fresh = DIM.refresh_repositories(FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF), AS_OF)
-    return _upsert_dimension(spark, "repositories", fresh, ["repo_id"])
+    return _upsert_dimension(spark, "repositories", fresh, ["repo_id"], DIM.KEPT_OF_REPOSITORIES)
 
 
 def refresh_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User dimension from the archives, upserted into a fresh table and read back."""
     fresh = DIM.refresh_users(FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF), AS_OF)
-    return _upsert_dimension(spark, "users", fresh, ["user_id"])
+    return _upsert_dimension(spark, "users", fresh, ["user_id"], DIM.KEPT_OF_USERS)
 
 
-def _upsert_dimension(spark: SparkSession, name: str, fresh: DataFrame, keys: list[str]) -> DataFrame:
+def _upsert_dimension(spark: SparkSession, name: str, fresh: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
     path = work_dir(spark, name)
     fresh.limit(0).write.parquet(path)
-    merged = DIM.upsert_by_key(spark.read.parquet(path), fresh, keys, "updated_at")
+    merged = DIM.upsert_by_key(spark.read.parquet(path), fresh, keys, "updated_at", kept)
     merged.write.mode("overwrite").parquet(path + "-v1")
     return spark.read.parquet(path + "-v1")
 

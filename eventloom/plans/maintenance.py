@@ -1,9 +1,8 @@
 """Keeping stored tables current: keyed merges into the event table and rollup refreshes.
 
 Both rewrite only the day partitions that new rows touch.  The touched days
-are found as a small DataFrame and applied with a semi-join on the
-partition column, which Spark turns into dynamic partition pruning of the
-stored table, so untouched days are neither read nor rewritten.
+are collected, one value a day, and filter the partition column as literals,
+so untouched days are neither read nor rewritten.
 """
 
 from __future__ import annotations
@@ -14,11 +13,8 @@ from pyspark.sql import functions as F
 from eventloom.operators.dedup import latest_per_key, newest_version_order
 from eventloom.operators.marts import repo_daily_stats
 from eventloom.schemas import FLAT_COLUMNS
-from eventloom.sources.warehouse import write_partitioned
-
-
-def _touched(days: DataFrame, name: str) -> DataFrame:
-    return days.select(F.col(name)).where(F.col(name).isNotNull()).distinct()
+from eventloom.session import materialize
+from eventloom.sources.warehouse import on_days, with_emptied, with_event_date, write_partitioned
 
 
 def upsert_events(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
@@ -30,19 +26,13 @@ def upsert_events(spark: SparkSession, table_path: str, updates: DataFrame) -> D
     changes nothing.  Rows with NULL ``event_id`` are dropped.
     """
     table = spark.read.parquet(table_path)
-    new = updates.where(F.col("event_id").isNotNull()).select(*FLAT_COLUMNS).withColumn(
-        "event_date", F.to_date("created_at")
-    )
-    ids = new.select("event_id").distinct()
-    old_dates = table.join(ids, "event_id", "left_semi").select("event_date")
-    touched = _touched(new.select("event_date").unionByName(old_dates), "event_date")
-    current = table.join(touched, "event_date", "left_semi")
-    merged = latest_per_key(current.unionByName(new), ["event_id"], newest_version_order()).withColumn(
-        "event_date", F.to_date("created_at")
-    )
-    staged = merged.checkpoint()
-    write_partitioned(staged, table_path, ["event_date"], cluster_by=["event_type"])
-    return spark.read.parquet(table_path)
+    new = materialize(with_event_date(updates.where(F.col("event_id").isNotNull()).select(*FLAT_COLUMNS)), "updates")
+    old_dates = table.join(new, "event_id", "left_semi").select("event_date")
+    current = on_days(table, "event_date", new.select("event_date").unionByName(old_dates))
+    both = current.where(F.col("event_id").isNotNull()).select(*new.columns).unionByName(new)
+    merged = materialize(latest_per_key(both, ["event_id"], newest_version_order()), "merged")
+    write_partitioned(with_emptied(merged, current, ["event_date"]), table_path, ["event_date"], cluster_by=["event_type"])
+    return spark.read.parquet(table_path).where(F.col("event_id").isNotNull())
 
 
 def store_rollup(rollup: DataFrame, path: str) -> None:
@@ -58,10 +48,8 @@ def refresh_repo_rollup(
     Late events land in their own event day, so a late file changes an old
     day, and only that day is recomputed.
     """
-    rows = new_events.select(*FLAT_COLUMNS).withColumn("event_date", F.to_date("created_at"))
-    staged = rows.checkpoint()
+    staged = materialize(with_event_date(new_events.select(*FLAT_COLUMNS)), "new-events")
     write_partitioned(staged, events_path, ["event_date"], mode="append")
-    changed = _touched(staged, "event_date")
-    events = spark.read.parquet(events_path).join(changed, "event_date", "left_semi")
+    events = on_days(spark.read.parquet(events_path), "event_date", staged)
     store_rollup(repo_daily_stats(events, exact=exact), rollup_path)
     return spark.read.parquet(rollup_path)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.schemas import FLAT_COLUMNS, FLAT_EVENT
-from eventloom.session import join_path
+from eventloom.session import join_path, materialize, path_exists
+from eventloom.sources.warehouse import EVENT_PARTITIONS, read_events, with_emptied, with_event_date, write_events
 
 STAGING_PREFIX = "processed"
 ROWS_PER_STAGING_FILE = 50_000
@@ -92,20 +93,24 @@ def read_staging(spark: SparkSession, staging_root: str, mode: str = "FAILFAST")
 
 
 def load_staged(spark: SparkSession, staging_root: str, table_path: str) -> DataFrame:
-    """Load staging files into an event table partitioned by day and staging file; return one load record per file.
+    """Load staging files into an event table partitioned by day and archive; return one load record per file.
 
-    Partitions are replaced per staging file, so loading a file again
-    leaves the table unchanged.  Source files are never deleted.
+    All rows of an archive are replaced, so loading it again leaves the table
+    unchanged, also when it was staged anew in fewer files.  Source files are
+    never deleted.
     """
-    from eventloom.sources.warehouse import write_partitioned
-
-    staged = read_staging(spark, staging_root).withColumn("event_date", F.to_date("created_at"))
-    staged = staged.withColumn("staged_name", F.substring_index("staged_file", "/", -1))
-    write_partitioned(staged.drop("staged_file"), table_path, ["event_date", "staged_name"], cluster_by=["event_type"])
-    loaded = spark.read.parquet(table_path)
-    return loaded.groupBy(
-        F.concat(F.lit(f"{STAGING_PREFIX}/"), F.col("staged_name")).alias("staged_file"), "source_file"
-    ).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    staged = materialize(with_event_date(read_staging(spark, staging_root)), "staged")
+    events = staged.drop("staged_file")
+    if path_exists(spark, table_path):
+        stored = spark.read.schema(events.schema).parquet(table_path).join(staged, "source_file", "left_semi")
+        events = with_emptied(events, stored, EVENT_PARTITIONS)
+    write_events(events, table_path)
+    return staged.groupBy("staged_file", "source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
+
+
+def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """The event table as written by ``load_staged``."""
+    return read_events(spark, table_path).where(F.col("event_id").isNotNull())
 
 
 def split_archives(lines: DataFrame, out_dir: str, lines_per_chunk: int = 10_000) -> DataFrame:

@@ -118,27 +118,42 @@ def archive_date(source_file) -> F.Column:
     return F.regexp_extract(source_file, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-", 1).try_cast("date")
 
 
-def replace_file_rows(
-    spark: SparkSession, rows: DataFrame, files: DataFrame, path: str, partition_by: list[str] | None = None
-) -> None:
-    """Replace every row of the given source files in a table keyed by ``source_file``.
+def on_days(table: DataFrame, name: str, days: DataFrame) -> DataFrame:
+    """The table's rows on the given days, NULL included.
+
+    The days (one value each) become literals, so only their partitions are read.
+    """
+    values = [r[0] for r in days.select(name).distinct().collect()]
+    known = F.col(name).isin([v for v in values if v is not None])
+    return table.where((F.col(name).isNull() & F.lit(None in values)) | known)
+
+
+def with_emptied(rows: DataFrame, stored: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``rows`` and one row of NULLs for each partition of ``stored`` that ``rows`` leaves without any.
+
+    Spark replaces only the partitions it writes, so a partition whose rows are all gone is replaced
+    by such a row, which the table's readers leave out.
+    """
+    emptied = stored.select(*partition_by).distinct().subtract(rows.select(*partition_by))
+    return rows.unionByName(materialize(emptied, "emptied"), allowMissingColumns=True)
+
+
+def replace_file_rows(spark: SparkSession, rows: DataFrame, files: DataFrame, path: str) -> None:
+    """Replace every row of the given source files in a table partitioned by ``archive_date``.
 
-    Stored rows of other files are kept; the processed files' old rows are
-    dropped even when the new run gives them none.  Without ``partition_by``
-    the whole table is rewritten (for small tables such as the audit); with
-    it, only the partitions the processed files touch are rewritten.
+    Only the archive days of those files are rewritten; other files' rows are kept, and a
+    file's old rows go even when the new run gives it none.
     """
-    done = files.select("source_file").distinct()
-    merged = rows
+    day = archive_date(F.col("source_file"))
+    merged = rows.withColumn("archive_date", day)
     if path_exists(spark, path):
-        current = spark.read.schema(rows.schema).parquet(path)  # a table without rows has no files to tell its columns
-        if partition_by:
-            touched = rows.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
-            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
-            current = current.join(touched, same, "left_semi")
-        merged = current.join(done, "source_file", "left_anti").unionByName(rows)
-    staged = materialize(merged, "replace")
-    if partition_by:
-        write_partitioned(staged, path, partition_by)
-    else:
-        staged.write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(merged.schema).parquet(path)  # a table without rows has no files to tell its columns
+        stored = on_days(stored, "archive_date", files.select(day.alias("archive_date")))
+        others = stored.where(F.col("source_file").isNotNull()).join(files, "source_file", "left_anti")
+        merged = with_emptied(others.unionByName(merged), stored, ["archive_date"])
+    write_partitioned(materialize(merged, "replace"), path, ["archive_date"])
+
+
+def read_file_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a table that ``replace_file_rows`` keeps."""
+    return spark.read.schema(schema).parquet(path).where(F.col("source_file").isNotNull()).select(*schema.names)

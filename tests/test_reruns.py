@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.functions import json as J
-from eventloom.plans.ingest import IngestPaths, ingest_archives
+from eventloom.operators.dimensions import upsert_by_key
+from eventloom.plans.ingest import IngestPaths, ingest_archives, read_ingested_events
+from eventloom.plans.maintenance import upsert_events
+from eventloom.schemas import FILE_AUDIT, FLAT_EVENT
+from eventloom.sources.staging import load_staged, read_loaded, write_staging
+from eventloom.sources.warehouse import read_file_rows, with_event_date, write_partitioned
 from eventloom.streaming.jobs import dedup_stream
 
 AS_OF = "2024-06-29T00:00:00Z"
@@ -49,3 +54,58 @@ def test_integers(spark, value, expected):
 @pytest.mark.parametrize("text, single", [('{"a":1}', True), ('{"a":1},0] junk', False), ('{"a":1} {"b":2}', False), (" [1] ", True), ('{"a":1}]', False)])
 def test_text_after_a_value_is_noticed(spark, text, single):
     assert spark.createDataFrame([(text,)], "t string").select(J.is_single_json_value(F.col("t")).alias("x")).first().x is single
+
+
+def ingest(spark, tmp_path, run: int, texts: list[str]):
+    """Ingest one archive that holds the given lines, and return the paths."""
+    paths = IngestPaths(*(str(tmp_path / n) for n in ("events", "quarantine", "audit", f"staged-{run}")))
+    lines = [("2024-06-20-1.json.gz", n, text) for n, text in enumerate(texts)]
+    ingest_archives(spark, spark.createDataFrame(lines, "source_file string, line_no long, line string"), paths, AS_OF)
+    return paths
+
+
+def test_corrected_archive_leaves_no_old_rows(spark, tmp_path):
+    ingest(spark, tmp_path, 1, [line("1"), line("2").replace("06-20", "06-19"), "broken"])
+    paths = ingest(spark, tmp_path, 2, [line("1")])
+    assert [r.event_id for r in read_ingested_events(spark, paths.events).collect()] == ["1"]
+    rejects = spark.read.parquet(paths.quarantine)
+    assert rejects.where("source_file is not null").count() == 0
+    assert [(r.records_in, r.errors) for r in read_file_rows(spark, paths.audit, FILE_AUDIT).collect()] == [(1, 0)]
+    ingest(spark, tmp_path, 3, [line("1"), "broken"])
+    assert spark.read.parquet(paths.quarantine).where("source_file is not null").count() == 1
+
+
+def events(spark, rows):
+    """Flat events of (id, day, load hour); all other columns are NULL."""
+    flat = spark.createDataFrame([], FLAT_EVENT)
+    few = spark.createDataFrame(rows, "event_id string, day string, hour int")
+    few = few.select("event_id", F.to_timestamp("day").alias("created_at"), F.make_timestamp(F.lit(2024), F.lit(7), F.lit(1), "hour", F.lit(0), F.lit(0)).alias("etl_create_ts"))
+    return flat.unionByName(few, allowMissingColumns=True)
+
+
+def test_moved_event_leaves_its_old_day(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+    write_partitioned(with_event_date(events(spark, [("a", "2024-06-01", 1), ("b", "2024-06-02", 1)])), path, ["event_date"])
+    for _ in range(2):
+        table = upsert_events(spark, path, events(spark, [("a", "2024-06-03", 2)]))
+        assert sorted((r.event_id, r.event_date.day) for r in table.collect()) == [("a", 3), ("b", 2)]
+
+
+def test_archive_staged_in_fewer_files_is_replaced(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = events(spark, [(str(n), f"2024-06-0{n}", 1) for n in range(1, 5)]).withColumn("source_file", F.lit("2024-06-01-1.json.gz"))
+    for run, size in enumerate((1, 4)):
+        root = str(tmp_path / f"bucket-{run}")
+        write_staging(rows.where(F.col("event_id") <= 4 - 2 * run), root, size)
+        records = load_staged(spark, root, table).collect()
+        assert sum(r.rows_loaded for r in records) == read_loaded(spark, table).count() == 4 - 2 * run
+
+
+def test_update_keeps_known_columns(spark):
+    schema = "id long, name string, branch string, at int"
+    stored = spark.createDataFrame([(1, "a", "main", 1), (2, "b", None, 5)], schema)
+    fresh = spark.createDataFrame([(1, None, None, 2), (2, "old", "dev", 4), (3, "c", None, None)], schema)
+    once = upsert_by_key(stored, fresh, ["id"], "at", ["branch"])
+    expected = [(1, None, "main", 2), (2, "b", "dev", 5), (3, "c", None, None)]
+    assert sorted(map(tuple, once.collect())) == expected
+    assert sorted(map(tuple, upsert_by_key(once, fresh, ["id"], "at", ["branch"]).collect())) == expected
