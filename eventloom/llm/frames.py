@@ -29,12 +29,13 @@ def texts_of(column: pa.Array) -> list[str]:
     return ["" if x is None else x for x in column.to_pylist()]
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Run ``work`` on each Arrow batch of ``df``; batches it answers with None are left out."""
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, rows: int = 1 << 20) -> DataFrame:
+    """Run ``work`` on each Arrow batch of ``df``, at most ``rows`` rows at a time; batches it answers with None are left out."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := work(batch)) is not None:
-                yield out
+            for at in range(0, batch.num_rows, rows):
+                if (out := work(batch.slice(at, rows))) is not None:
+                    yield out
 
     return df.mapInArrow(run, schema)

@@ -32,6 +32,7 @@ from eventloom.llm.sketch import bit_map
 from eventloom.session import materialize
 
 LEADING = 3
+AT_ONCE = 500  # documents whose lines a task holds at a time
 ALIKE, FIXED = 0.8, 0.5
 FIELD = "<*>"
 DIGIT = re.compile(r"\d")
@@ -64,7 +65,7 @@ def recurring_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id", tex
     def leaf_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([k for t in texts_of(batch["text"]) for k in set(leaves(t).values())], pa.int64())], ["key"])
 
-    shared = bit_map(materialize(map_batches(rows.select("text"), leaf_keys, "key long").groupBy("key").count().where(F.col("count") >= least).select("key"), "leaves"))
+    shared = bit_map(materialize(map_batches(rows.select("text"), leaf_keys, "key long", AT_ONCE).groupBy("key").count().where(F.col("count") >= least).select("key"), "leaves"))
 
     def lines(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [(doc, leaf, line) for doc, text in enumerate(texts_of(batch["text"])) for line, leaf in leaves(text).items()]
@@ -74,7 +75,7 @@ def recurring_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id", tex
         kinds = (pa.int64(), pa.int64(), pa.string())
         return pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(doc, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "leaf", "line", "tokens"])
 
-    held = materialize(map_batches(rows, lines, f"doc_id {kind}, leaf long, line long, tokens string"), "shared-lines")
+    held = materialize(map_batches(rows, lines, f"doc_id {kind}, leaf long, line long, tokens string", AT_ONCE), "shared-lines")
     distinct = held.groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
     tokens = materialize(distinct.select("leaf", "line", "n", F.posexplode(F.split("tokens", " ")).alias("place", "token")).withColumn("token", F.when(F.col("token") != FIELD, F.xxhash64("token"))), "line-tokens")
     constant = tokens.where("token is not null").groupBy("leaf", "place", "token").agg(F.sum("n").alias("holders")).where(F.col("holders") >= least)
