@@ -40,5 +40,5 @@ def dedup_within_days(events: DataFrame, columns: list[str] | None = None) -> Da
     time, with the shuffle co-partitioned by day.
     """
     cols = columns if columns is not None else STAGING_COLUMNS
-    keyed = events.where(F.col("event_id").isNotNull()).withColumn("_day", F.to_date("created_at"))
-    return latest_per_key(keyed, ["_day", "event_id"], newest_version_order()).select(*cols)
+    keyed = events.where(F.col("event_id").isNotNull()).withColumn("event_date", F.to_date("created_at"))
+    return latest_per_key(keyed, ["event_date", "event_id"], newest_version_order()).select("event_date", *cols)

@@ -59,7 +59,9 @@ def comment_subtree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DS.top_commenters(DS.comments(_items(spark, tables_dir), AS_OF), REPORT_DAY)
+    """The day's most active commenters; their comments' stories are not needed, so no reply chain is resolved."""
+    latest = DS.latest_items(_items(spark, tables_dir)).where(F.col("type") == "comment")
+    return DS.top_commenters(latest.select("by", "text", F.timestamp_seconds("time").alias("timestamp")), REPORT_DAY)
 
 
 def domain_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +83,13 @@ FROM latest WHERE to_timestamp("time") >= TIMESTAMPTZ '2024-06-28 00:00:00+00'
 ORDER BY score DESC NULLS LAST, story_id LIMIT 100
 """
 
+TOP_COMMENTERS_SQL = """
+WITH latest AS (SELECT * FROM forum_items QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+SELECT "by" AS username, count(*) AS comment_count, avg(length(text)) AS avg_comment_length
+FROM latest WHERE type = 'comment' AND CAST(to_timestamp("time") AS DATE) = DATE '2024-06-15'
+GROUP BY 1 ORDER BY comment_count DESC, username NULLS LAST LIMIT 100
+"""
+
 DISCUSSION_USERS_SQL = """
 SELECT id AS username, to_timestamp(created) AS created, karma, about, submitted,
        CAST(len(submitted) AS INTEGER) AS submitted_count, TIMESTAMPTZ '2024-06-29 00:00:00+00' AS last_updated

@@ -40,6 +40,16 @@ def developer_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.developer_daily_activity(D.dedup_events(_events(spark, tables_dir)))
 
 
+def dedup_within_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event table deduplicated one day at a time."""
+    return D.dedup_within_days(_events(spark, tables_dir))
+
+
+def bot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bot and human activity for the dashboard, newest day first and the busier group on top."""
+    return M.bot_report(bot_vs_human_activity(spark, tables_dir))
+
+
 def bot_vs_human_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bot and human activity from the deduplicated view."""
     return M.bot_vs_human_activity(D.dedup_events(_events(spark, tables_dir)))
@@ -155,6 +165,15 @@ def mart_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Every row that may stand for its event and day: several where copies tie in both times but differ.
+NEWEST_WITHIN_DAYS_SQL = """
+SELECT CAST(created_at AS DATE) AS event_date, event_id, event_type, created_at, actor_login, actor_id, repo_name, repo_id,
+       payload_ref, payload_size, payload_distinct_size, payload_issue_labels, etl_create_ts
+FROM loaded_events WHERE event_id IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY CAST(created_at AS DATE), event_id
+                     ORDER BY etl_create_ts DESC NULLS LAST, created_at DESC NULLS LAST) = 1
+"""
+
 DEDUP_EVENTS_SQL = """
 SELECT event_id, event_type, created_at, actor_login, actor_id, repo_name, repo_id, payload_ref,
        payload_size, payload_distinct_size, payload_issue_labels, etl_create_ts

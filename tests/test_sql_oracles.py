@@ -8,6 +8,7 @@ from tests.helpers import diff, duck, rows_of, same_rows, sql_rows
 
 CASES = [
     ("dedup_events", reports.dedup_events, reports.DEDUP_EVENTS_SQL),
+    ("bot_report", reports.bot_report, reports.BOT_VS_HUMAN_ACTIVITY_SQL),
     ("developer_daily_activity", reports.developer_daily_activity, reports.DEVELOPER_DAILY_ACTIVITY_SQL),
     ("bot_vs_human_activity", reports.bot_vs_human_activity, reports.BOT_VS_HUMAN_ACTIVITY_SQL),
     ("hourly_activity", reports.hourly_activity, reports.HOURLY_ACTIVITY_SQL),
@@ -33,6 +34,7 @@ CASES = [
     ("load_job_summary", logs.load_job_summary, logs.LOAD_JOB_SUMMARY_SQL),
     ("dead_letter_summary", logs.dead_letter_summary, logs.DEAD_LETTER_SUMMARY_SQL),
     ("top_stories", discussions.top_stories, discussions.TOP_STORIES_SQL),
+    ("top_commenters", discussions.top_commenters, discussions.TOP_COMMENTERS_SQL),
     ("discussion_users", discussions.discussion_users, discussions.DISCUSSION_USERS_SQL),
     ("route_files", files.route_files, files.ROUTE_FILES_SQL),
     ("missing_hours", files.missing_hours, files.MISSING_HOURS_SQL),
@@ -48,6 +50,15 @@ def test_matches_sql(spark, scale, name, job, sql):
     assert same_rows(got, want), diff(got, want)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dedup_within_days_keeps_one_newest_row(spark, scale):
+    folder = tables(scale)
+    got = rows_of(reports.dedup_within_days(spark, folder))
+    newest = sql_rows(duck(folder), reports.NEWEST_WITHIN_DAYS_SQL)
+    assert set(map(repr, got)) <= set(map(repr, newest))
+    assert sorted(repr(r[:2]) for r in got) == sorted({repr(r[:2]) for r in newest})
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_repo_daily_stats_within_error(spark, scale):
     folder = tables(scale)
