@@ -2,11 +2,12 @@
 
 Lines are parsed by a tree of fixed depth: first by their number of tokens, then by
 their first ``LEADING`` tokens, where a token with a digit counts as a variable field.
-Within a leaf a token is part of the template if enough documents have it at its
-place; all others are variable fields too.  A line recurs if ``least`` documents share
-its template, which must be constant for at least ``FIXED`` of its tokens and, with the
-fields that hold digits, for ``ALIKE``.  Recurring lines stay in the document with the
-smallest id and leave the others.
+Within a leaf the lines come in the order of the first documents that hold them.  Each
+joins the template it is most like: the tokens and fields of both must be equal at
+``ALIKE`` of the places, and the tokens alone at ``FIXED``.  A line that is like none
+starts a template.  Whether two lines are alike does not depend on how many others the
+leaf has.  A line recurs if ``least`` documents share its template.  Recurring lines
+stay in the document with the smallest id and leave the others.
 
 Only lines of leaves that enough documents share are shuffled, equal lines as one row
 with a count, so a line that a third of all documents hold costs no more than others.
@@ -18,6 +19,8 @@ counted nor changed; rows that share an id are one document.
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
 from collections.abc import Iterable, Iterator
 
@@ -57,6 +60,44 @@ def leaves(text: str) -> dict[str, int]:
     return found
 
 
+def most_alike(lines: np.ndarray) -> np.ndarray:
+    """For each line (a row of token keys, zero for a field) the row that started its template."""
+    size = lines.shape[1]
+    others = size - math.ceil(ALIKE * size - 1e-9)
+    # With so many places that may differ, alike lines have one of these parts in common; all lines of a leaf share the leading tokens.
+    parts = [np.ascontiguousarray(p) for p in np.array_split(lines[:, LEADING:], others + 1, axis=1)]
+    starts: list[dict[bytes, list[int]]] = [{} for _ in parts]
+    own = np.arange(len(lines))
+    for at, line in enumerate(lines):
+        keys = [p[at].tobytes() for p in parts]
+        near = np.array(sorted({i for found, key in zip(starts, keys) for i in found.get(key, ())}), dtype=np.int64)
+        same = lines[near] == line
+        equal = np.where((same & (line != 0)).sum(axis=1) >= FIXED * size, same.sum(axis=1), 0)
+        if near.size and equal.max() >= size - others:
+            own[at] = near[equal.argmax()]
+        else:
+            for found, key in zip(starts, keys):
+                found.setdefault(key, []).append(at)
+    return own
+
+
+def templates_of(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Lines and the first line of their template, where the template has at least ``least`` uses; the rows come leaf by leaf."""
+    rows = (r for b in batches for r in zip(b["leaf"].to_pylist(), b["line"].to_pylist(), b["n"].to_pylist(), lists_of(b["tokens"])))
+    for _, leaf in itertools.groupby(rows, key=lambda r: r[0]):
+        _, lines, n, tokens = zip(*leaf)
+        own, lines = most_alike(np.stack(tokens)), np.array(lines, dtype=np.int64)
+        uses = np.bincount(own, weights=n, minlength=own.size)
+        fixed = (np.stack(tokens) != 0).mean(axis=1) >= FIXED
+        if (keep := fixed & (uses[own] >= least)).any():
+            yield pa.RecordBatch.from_arrays([pa.array(lines[keep]), pa.array(lines[own][keep])], ["line", "template"])
+
+
+def lists_of(column: pa.ListArray) -> list[np.ndarray]:
+    """The lists of whole numbers as arrays."""
+    return np.split(column.flatten().to_numpy(), column.offsets.to_numpy()[1:-1] - column.offsets[0].as_py())
+
+
 def recurring_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keys of the masked lines to drop (``line``), by document."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
@@ -76,17 +117,13 @@ def recurring_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id", tex
         return pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(doc, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "leaf", "line", "tokens"])
 
     held = materialize(map_batches(rows, lines, f"doc_id {kind}, leaf long, line long, tokens string", AT_ONCE), "shared-lines")
-    distinct = held.groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
-    tokens = materialize(distinct.select("leaf", "line", "n", F.posexplode(F.split("tokens", " ")).alias("place", "token")).withColumn("token", F.when(F.col("token") != FIELD, F.xxhash64("token"))), "line-tokens")
-    constant = tokens.where("token is not null").groupBy("leaf", "place", "token").agg(F.sum("n").alias("holders")).where(F.col("holders") >= least)
-    parsed = tokens.join(constant, ["leaf", "place", "token"], "left").withColumn("constant", F.col("holders").isNotNull())
-    part = F.when(F.col("constant"), F.xxhash64("place", "token")).otherwise(F.xxhash64("place"))
-    alike, fixed = F.avg((F.col("constant") | F.col("token").isNull()).cast("int")), F.avg(F.col("constant").cast("int"))
-    templates = parsed.groupBy("leaf", "line").agg(F.bit_xor(part).alias("template"), alike.alias("alike"), fixed.alias("fixed"))
-    templates = templates.where((F.col("alike") >= ALIKE) & (F.col("fixed") >= FIXED)).select("leaf", "line", "template")
-    uses = materialize(held.select("doc_id", "leaf", "line").join(templates, ["leaf", "line"]), "template-lines")
-    recurring = uses.select("leaf", "template", "doc_id").distinct().groupBy("leaf", "template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
-    return uses.join(recurring.where(F.col("docs") >= least), ["leaf", "template"]).where("doc_id <> first").select("doc_id", "line")
+    distinct = held.groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    keys = F.transform(F.split("tokens", " "), lambda t: F.when(t == FIELD, F.lit(0)).otherwise(F.xxhash64(t)))
+    ordered = distinct.withColumn("tokens", keys).repartition("leaf").sortWithinPartitions("leaf", "first", "line").select("leaf", "line", "n", "tokens")
+    templates = ordered.mapInArrow(lambda batches: templates_of(batches, least), "line long, template long")
+    uses = materialize(held.select("doc_id", "line").join(templates, "line"), "template-lines")
+    recurring = uses.select("template", "doc_id").distinct().groupBy("template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
+    return uses.join(recurring.where(F.col("docs") >= least), "template").where("doc_id <> first").select("doc_id", "line")
 
 
 def without_lines(text: str | None, lines: list[int] | None) -> str | None:

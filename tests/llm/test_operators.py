@@ -197,6 +197,13 @@ def test_recurring_templates_leave_all_but_the_first_document(spark):
     assert line_templates.drop_recurring_lines(spark, empty(spark)).count() == 0
 
 
+def test_common_field_values_do_not_split_a_template(spark):
+    """Names and cities that several documents hold are still variable fields of one line."""
+    docs = {3 * i + k: f"{words(3 * i + k, 12)}\nThis letter was sent to our dear customer {name} who lives in {city} by ordinary mail" for i, name in enumerate(["Ann", "Ben", "Cleo"]) for k, city in enumerate(["Rome", "Oslo", "Bern"])}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark, frame(spark, docs)).collect()}
+    assert got == {i: t if i == 0 else t.split("\n")[0] for i, t in docs.items()}
+
+
 def test_classifiers_on_separable_rows(spark, texts):
     """Made-up labels: shouting is of poor quality, and one word marks toxic texts."""
     docs = {i: (words(i, 40).upper() + "!!" if i % 2 else words(i, 40)) + (" vermin" if i % 3 == 0 else "") for i in range(300)}
