@@ -6,8 +6,9 @@ Within a leaf the lines come in the order of the first documents that hold them.
 joins the template it is most like: the tokens and fields of both must be equal at
 ``ALIKE`` of the places, and the tokens alone at ``FIXED``.  A line that is like none
 starts a template.  Whether two lines are alike does not depend on how many others the
-leaf has.  A line recurs if ``least`` documents share its template.  Recurring lines
-stay in the document with the smallest id and leave the others.
+leaf has.  A line recurs if two documents share its template; one of fewer than ``LONG``
+tokens, which documents may share by chance, if ``least`` do.  Recurring lines stay in
+the document with the smallest id and leave the others.
 
 Only lines of leaves that enough documents share are shuffled, equal lines as one row
 with a count, so a line that a third of all documents hold costs no more than others.
@@ -37,6 +38,7 @@ from eventloom.session import materialize
 LEADING = 3
 AT_ONCE = 500  # documents whose lines a task holds at a time
 ALIKE, FIXED = 0.8, 0.5
+LONG = 8  # tokens of a line that two documents hardly share by chance
 FIELD = "<*>"
 DIGIT = re.compile(r"\d")
 
@@ -82,15 +84,16 @@ def most_alike(lines: np.ndarray) -> np.ndarray:
 
 
 def templates_of(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Lines and the first line of their template, where the template has at least ``least`` uses; the rows come leaf by leaf."""
+    """Lines and the first line of their template, and how many documents must share it, where it has so many uses; the rows come leaf by leaf."""
     rows = (r for b in batches for r in zip(b["leaf"].to_pylist(), b["line"].to_pylist(), b["n"].to_pylist(), lists_of(b["tokens"])))
     for _, leaf in itertools.groupby(rows, key=lambda r: r[0]):
         _, lines, n, tokens = zip(*leaf)
         own, lines = most_alike(np.stack(tokens)), np.array(lines, dtype=np.int64)
+        enough = 2 if tokens[0].size >= LONG else least
         uses = np.bincount(own, weights=n, minlength=own.size)
         fixed = (np.stack(tokens) != 0).mean(axis=1) >= FIXED
-        if (keep := fixed & (uses[own] >= least)).any():
-            yield pa.RecordBatch.from_arrays([pa.array(lines[keep]), pa.array(lines[own][keep])], ["line", "template"])
+        if (keep := fixed & (uses[own] >= enough)).any():
+            yield pa.RecordBatch.from_arrays([pa.array(lines[keep]), pa.array(lines[own][keep]), pa.array([enough] * int(keep.sum()), pa.int32())], ["line", "template", "least"])
 
 
 def lists_of(column: pa.ListArray) -> list[np.ndarray]:
@@ -106,7 +109,7 @@ def recurring_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id", tex
     def leaf_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([k for t in texts_of(batch["text"]) for k in set(leaves(t).values())], pa.int64())], ["key"])
 
-    shared = bit_map(materialize(map_batches(rows.select("text"), leaf_keys, "key long", AT_ONCE).groupBy("key").count().where(F.col("count") >= least).select("key"), "leaves"))
+    shared = bit_map(materialize(map_batches(rows.select("text"), leaf_keys, "key long", AT_ONCE).groupBy("key").count().where("count > 1").select("key"), "leaves"))
 
     def lines(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [(doc, leaf, line) for doc, text in enumerate(texts_of(batch["text"])) for line, leaf in leaves(text).items()]
@@ -120,10 +123,10 @@ def recurring_lines(docs: DataFrame, least: int = 3, id_col: str = "doc_id", tex
     distinct = held.groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"), F.min("doc_id").alias("first"))
     keys = F.transform(F.split("tokens", " "), lambda t: F.when(t == FIELD, F.lit(0)).otherwise(F.xxhash64(t)))
     ordered = distinct.withColumn("tokens", keys).repartition("leaf").sortWithinPartitions("leaf", "first", "line").select("leaf", "line", "n", "tokens")
-    templates = ordered.mapInArrow(lambda batches: templates_of(batches, least), "line long, template long")
+    templates = ordered.mapInArrow(lambda batches: templates_of(batches, least), "line long, template long, least int")
     uses = materialize(held.select("doc_id", "line").join(templates, "line"), "template-lines")
     recurring = uses.select("template", "doc_id").distinct().groupBy("template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
-    return uses.join(recurring.where(F.col("docs") >= least), "template").where("doc_id <> first").select("doc_id", "line")
+    return uses.join(recurring, "template").where("docs >= least and doc_id <> first").select("doc_id", "line")
 
 
 def without_lines(text: str | None, lines: list[int] | None) -> str | None:

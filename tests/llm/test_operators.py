@@ -204,6 +204,15 @@ def test_common_field_values_do_not_split_a_template(spark):
     assert got == {i: t if i == 0 else t.split("\n")[0] for i, t in docs.items()}
 
 
+def test_long_lines_of_two_documents_recur(spark):
+    """A short line that two documents share stays, as do lines of which each document has its own."""
+    shared = words(400, 60)
+    docs = {i: f"{words(i, 40)}\n{words(50 + i, 9)}" for i in range(6)}
+    docs |= {i: f"{docs[i]}\nSee you soon\n{shared}" for i in (2, 5)}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark, frame(spark, docs)).collect()}
+    assert got == docs | {5: docs[5].removesuffix(f"\n{shared}")}
+
+
 def test_classifiers_on_separable_rows(spark, texts):
     """Made-up labels: shouting is of poor quality, and one word marks toxic texts."""
     docs = {i: (words(i, 40).upper() + "!!" if i % 2 else words(i, 40)) + (" vermin" if i % 3 == 0 else "") for i in range(300)}
