@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.frames import in_fold, map_batches, table, texts_of
 from eventloom.llm.quality import sample_rows
 
-STEM = 4  # letters of a word that count
+STEM = 8  # letters of a word that count; with fewer, toxic words and clean ones have stems in common
 BLOCK = 64  # examples in a block
 # ASCII characters other than letters part words; all characters beyond ASCII count as letters.
 PARTS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))

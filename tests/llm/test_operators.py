@@ -227,6 +227,14 @@ def test_classifiers_on_separable_rows(spark, texts):
     assert quality.score_quality(df, quality.train(df, nobody)).count() == len(docs) + 2
 
 
+def test_words_with_equal_beginnings_are_told_apart(spark):
+    """Made-up labels: of two long words that begin alike, one marks toxic texts."""
+    df = frame(spark, {i: f"{words(i, 40)} {'unterwurf' if i % 3 == 0 else 'untergrund'}" for i in range(300)})
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id long, toxic int")
+    bad = {r.doc_id: r.score for r in toxicity.score_toxicity(df, toxicity.train(df, labels)).collect()}
+    assert all((bad[i] >= 0.3) == (i % 3 == 0) for i in range(200, 300))
+
+
 def test_block_bounds_give_the_same_neighbours_as_a_full_comparison():
     rng = random.Random(2)
     examples = [(i, Counter(rng.choices([f"w{k}" for k in range(40 * (i % 2), 40 * (i % 2) + 60)], k=12)), i % 2) for i in range(400)]
