@@ -10,7 +10,9 @@ decides whether the walk moves on.  Texts a few edits apart fall back into step,
 their embeddings differ in few places.  Each repetition walks anew and samples some
 places; windows that agree with an item there are candidates, and the exact edit
 distance decides.  Repetitions are added until items of the benchmark, edited at
-random to the limit, are found at ``RECALL`` or better.
+random to the limit, are found at ``RECALL`` or better at each of several lengths, the
+shortest and the longest included.  If ``MOST`` repetitions do not reach it, a warning
+names the lengths and what they reach.
 
 With so few edits many short runs of the item's words must be left whole (each edit
 breaks as many runs as a run has words).  Only windows that hold so many runs from the
@@ -26,6 +28,7 @@ times is reported once, with the fewest edits and their first place.
 
 from __future__ import annotations
 
+import logging
 import random
 
 import numpy as np
@@ -39,6 +42,7 @@ EDITS = 0.2  # of an item's words
 RECALL = 0.99
 SAMPLES, MOST = 2, 64  # places sampled in a repetition, and repetitions at most
 SET_BYTES = 1 << 24
+LENGTHS, TESTS = 8, 400  # lengths at which recall is measured, and edited items for each
 MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -112,27 +116,64 @@ class Benchmark:
             at += self.moves[rows, step, word & 255]
         return key
 
-    def _repeat_until_found(self) -> None:
-        def first_key(words: np.ndarray, size: int, n: int) -> int:
-            return int(self.embed(words, np.zeros(1, np.int64), np.array([size]), n, n + 1)[0, 0])
+    def windows(self, words: np.ndarray) -> np.ndarray:
+        """Sizes and starts of the windows that hold enough runs from the benchmark."""
+        keys = self.runs(words)
+        hits = np.flatnonzero(keys)
+        rank = np.minimum(np.searchsorted(self.keys, keys[hits]), self.keys.size - 1)
+        good = self.keys[rank] == keys[hits]
+        hits, rank = hits[good], rank[good]
+        if not hits.size:
+            return np.zeros((2, 0), dtype=np.int64)
+        counts = self.counts[rank]
+        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - self.firsts[rank], counts)
+        sizes, starts = self.places[place, 0], np.maximum(np.repeat(hits, counts) - self.places[place, 1], 0)
+        limits = (EDITS * sizes).astype(np.int64)
+        whole = np.searchsorted(hits, starts + sizes + limits) - np.searchsorted(hits, starts - limits)
+        enough = whole >= np.maximum(1, sizes + 1 - self.run * (limits + 1))
+        return np.unique(np.stack([sizes[enough], starts[enough]], axis=1), axis=0).T
+
+    def _edited(self, item: int, rng: random.Random) -> list[int]:
+        """Words of an item with as many edits as its limit allows, and none that takes back another."""
+        while True:
+            words = [[w] for w in self.items[item].tolist()]
+            for at in rng.sample(range(len(words)), self.limits[item]):
+                words[at] = rng.choice([[], [0], [0, *words[at]]])
+            edited = [w for own in words for w in own]
+            if edits_within(self.items[item], np.array([edited]))[0] == self.limits[item]:
+                return edited
 
+    def _repeat_until_found(self) -> None:
+        if not self.items:
+            return
         rng = random.Random(3)
-        tests = []
-        for n in range(min(400, 4 * len(self.items))):
-            item = n % len(self.items)
-            words = self.items[item].tolist()
-            for _ in range(self.limits[item]):
-                at = rng.randrange(len(words) + 1)
-                words[at : at + rng.randrange(2)] = [0] * rng.randrange(2)
-            tests.append((item, np.array(words[: self.items[item].size] or [0])))
-        missed = tests
-        while len(self.tables) < MOST and (not self.tables or len(missed) > (1 - RECALL) * len(tests)):
+        sizes = np.array([i.size for i in self.items])
+        lengths = np.unique(sizes)
+        lengths = lengths[np.unique(np.linspace(0, lengths.size - 1, LENGTHS).round().astype(int))]
+        tests = np.array([rng.choice(own) for n in lengths for own in [np.flatnonzero(sizes == n).tolist()] for _ in range(TESTS)])
+        # All tests make one text, each after other words, as a window may begin before the words that are left.
+        parts = [[*[0] * self.items[i].size, *self._edited(i, rng)] for i in tests.tolist()]
+        ends, text = np.cumsum([len(p) for p in parts]), np.array([w for p in parts for w in p])
+        size, start = self.windows(text)
+        test = np.searchsorted(ends, start, side="right")
+        own = size == sizes[tests[test]]
+        size, start, test = size[own], start[own], test[own]
+        words, firsts = np.concatenate(self.items), np.cumsum(sizes) - sizes
+        missed = np.ones(tests.size, dtype=bool)
+        while len(self.tables) < MOST and (not self.tables or missed.reshape(-1, TESTS).mean(axis=1).max() > 1 - RECALL + 1e-9):
             n = len(self.tables)
             found: dict[int, list[int]] = {}
-            for i, item in enumerate(self.items):
-                found.setdefault(first_key(item, item.size, n), []).append(i)
+            for i, key in enumerate(self.embed(words, firsts, sizes, n, n + 1)[0].tolist()):
+                found.setdefault(key, []).append(i)
             self.tables.append(found)
-            missed = [(i, w) for i, w in missed if i not in found.get(first_key(w, self.items[i].size, n), [])]
+            left = missed[test]
+            size, start, test = size[left], start[left], test[left]
+            if test.size:
+                for at, key in zip(test.tolist(), self.embed(text, start, size, n, n + 1)[0].tolist()):
+                    missed[at] &= tests[at] not in found.get(key, ())
+        self.recall = dict(zip(lengths.tolist(), (1 - missed.reshape(-1, TESTS).mean(axis=1)).tolist()))
+        if low := {n: r for n, r in self.recall.items() if r < RECALL - 1e-9}:
+            logging.getLogger(__name__).warning("Edited benchmark items are found less often than %s; by their number of words: %s", RECALL, low)
 
     def search(self, text: str) -> list[tuple[int, int, int]]:
         """Items found in a text: place in ``ids``, fewest edits and the first word of the window."""
@@ -140,24 +181,10 @@ class Benchmark:
             return []
         own = words_of(text)
         words = np.fromiter(map(self.numbers.get, own, [0] * len(own)), dtype=np.int64, count=len(own))
-        keys = self.runs(words)
-        hits = np.flatnonzero(keys)
-        rank = np.minimum(np.searchsorted(self.keys, keys[hits]), self.keys.size - 1)
-        good = self.keys[rank] == keys[hits]
-        hits, rank = hits[good], rank[good]
-        if not hits.size:
+        sizes, starts = self.windows(words)
+        if not sizes.size:
             return []
-        counts = self.counts[rank]
-        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - self.firsts[rank], counts)
-        sizes, starts = self.places[place, 0], np.maximum(np.repeat(hits, counts) - self.places[place, 1], 0)
-        limits = (EDITS * sizes).astype(np.int64)
-        whole = np.searchsorted(hits, starts + sizes + limits) - np.searchsorted(hits, starts - limits)
-        enough = whole >= np.maximum(1, sizes + 1 - self.run * (limits + 1))
-        windows = np.unique(np.stack([sizes[enough], starts[enough]], axis=1), axis=0)
         best: dict[int, tuple[int, int]] = {}
-        if not windows.size:
-            return []
-        sizes, starts = windows.T
         candidates: set[tuple[int, int]] = set()
         for found, keys in zip(self.tables, self.embed(words, starts, sizes, 0, len(self.tables)).tolist()):
             for start, key in zip(starts.tolist(), keys):

@@ -189,6 +189,18 @@ def test_edited_benchmark_items_are_found(spark, texts):
     assert decontamination.find_leaks(frame(spark, docs), none).count() == 0
 
 
+def test_long_items_are_found_among_many_short_ones():
+    items = [(i, words(1000 + i, 15)) for i in range(420)] + [(1000 + i, words(2000 + i, 150)) for i in range(40)]
+    benchmark, rng, found = decontamination.Benchmark(items), random.Random(5), 0
+    around = words(3000, 150)
+    for i, text in items[420:]:
+        edited = text.split()
+        for at in rng.sample(range(150), 30):
+            edited[at] = rng.choice(["", "changed", f"added {edited[at]}"])
+        found += i in [benchmark.ids[n] for n, _, _ in benchmark.search(f"{around} {' '.join(edited)} {around}")]
+    assert found >= 38
+
+
 def test_recurring_templates_leave_all_but_the_first_document(spark):
     docs = {i: f"{words(i, 12)}\nPage {i} of the annual report for 20{i}\n\nsigned on behalf of the whole board of the company by {words(90 + i, 1)}" for i in range(1, 6)}
     docs |= {8: None, 9: "", 10: words(70, 12)}
