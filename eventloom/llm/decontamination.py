@@ -9,7 +9,8 @@ current word is written down and a random bit, fixed by the step and the word,
 decides whether the walk moves on.  Texts a few edits apart fall back into step, so
 their embeddings differ in few places.  Each repetition walks anew and samples some
 places; windows that agree with an item there are candidates, and the exact edit
-distance decides.  Repetitions are added until items of the benchmark, edited at
+distance decides.  A walk covers at most ``REACH`` words, so in a longer item each repetition
+begins elsewhere.  Repetitions are added until items of the benchmark, edited at
 random to the limit, are found at ``RECALL`` or better at each of several lengths, the
 shortest and the longest included.  If ``MOST`` repetitions do not reach it, a warning
 names the lengths and what they reach.
@@ -41,6 +42,7 @@ from eventloom.llm.frames import map_batches, table, texts_of
 EDITS = 0.2  # of an item's words
 RECALL = 0.99
 SAMPLES, MOST = 2, 64  # places sampled in a repetition, and repetitions at most
+REACH = 60  # words that a walk covers
 SET_BYTES = 1 << 24
 LENGTHS, TESTS = 8, 400  # lengths at which recall is measured, and edited items for each
 MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
@@ -84,9 +86,9 @@ class Benchmark:
         self.counts = np.array([len(own) for own in places], dtype=np.int64)
         self.firsts = np.cumsum(self.counts) - self.counts
         rng = np.random.default_rng(11)
-        self.steps = 3 * max((i.size for i in self.items), default=1)
-        self.moves = rng.integers(0, 2, (MOST, self.steps, 256), dtype=np.uint8)  # by repetition, step and the word's number modulo 256
+        self.moves = rng.integers(0, 2, (MOST, 2 * REACH, 256), dtype=np.uint8)  # by repetition, step and the word's number modulo 256
         self.share = np.sort(rng.random((MOST, SAMPLES)), axis=1)
+        self.begin = rng.random((MOST, 1))  # of the way to the last place at which a walk can begin
         self.tables: list[dict[int, list[int]]] = []
         self._repeat_until_found()
 
@@ -104,8 +106,9 @@ class Benchmark:
 
     def embed(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, first: int, last: int) -> np.ndarray:
         """For each repetition from first to last and each window, the key of the places sampled on its walk."""
-        at, end = np.repeat(starts[None, :], last - first, axis=0), starts + sizes
-        sampled = (self.share[first:last, :, None] * 2 * sizes).astype(np.int64)  # a walk takes about two steps for a word
+        at = np.maximum(starts + (self.begin[first:last] * np.maximum(sizes - REACH, 0)).astype(np.int64), 0)
+        end = np.maximum(starts, 0) + sizes
+        sampled = (self.share[first:last, :, None] * 2 * np.minimum(sizes, REACH)).astype(np.int64)  # a walk takes about two steps for a word
         key = np.repeat(sizes[None, :], last - first, axis=0)
         rows = np.arange(first, last)[:, None]
         for step in range(int(sampled.max()) + 1):
@@ -127,21 +130,25 @@ class Benchmark:
             return np.zeros((2, 0), dtype=np.int64)
         counts = self.counts[rank]
         place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - self.firsts[rank], counts)
-        sizes, starts = self.places[place, 0], np.maximum(np.repeat(hits, counts) - self.places[place, 1], 0)
+        sizes, starts = self.places[place, 0], np.repeat(hits, counts) - self.places[place, 1]
+        # A long item whose beginning lost many words may seem to begin before the text; walks then begin inside it.
+        starts = np.where(sizes <= REACH, np.maximum(starts, 0), starts)
         limits = (EDITS * sizes).astype(np.int64)
         whole = np.searchsorted(hits, starts + sizes + limits) - np.searchsorted(hits, starts - limits)
         enough = whole >= np.maximum(1, sizes + 1 - self.run * (limits + 1))
         return np.unique(np.stack([sizes[enough], starts[enough]], axis=1), axis=0).T
 
     def _edited(self, item: int, rng: random.Random) -> list[int]:
-        """Words of an item with as many edits as its limit allows, and none that takes back another."""
-        while True:
-            words = [[w] for w in self.items[item].tolist()]
-            for at in rng.sample(range(len(words)), self.limits[item]):
-                words[at] = rng.choice([[], [0], [0, *words[at]]])
-            edited = [w for own in words for w in own]
-            if edits_within(self.items[item], np.array([edited]))[0] == self.limits[item]:
-                return edited
+        """Words of an item with as many edits as its limit allows.
+
+        Besides replaced words it has either missing or added ones, and none is added at the
+        beginning, so no edit takes back another.
+        """
+        words = [[w] for w in self.items[item].tolist()]
+        add = rng.random() < 0.5
+        for at in rng.sample(range(len(words)), self.limits[item]):
+            words[at] = [0] if rng.random() < 0.5 or add and at == 0 else [0, *words[at]] if add else []
+        return [w for own in words for w in own]
 
     def _repeat_until_found(self) -> None:
         if not self.items:
@@ -189,9 +196,13 @@ class Benchmark:
         for found, keys in zip(self.tables, self.embed(words, starts, sizes, 0, len(self.tables)).tolist()):
             for start, key in zip(starts.tolist(), keys):
                 candidates.update((i, start) for i in found.get(key, ()))
-        for i, start in sorted(candidates):
+        near = sorted(candidates)
+        firsts = [n for n, (i, start) in enumerate(near) if not n or near[n - 1][0] != i or start - near[n - 1][1] > self.limits[i]]
+        for n, after in zip(firsts, [*firsts[1:], len(near)]):  # windows of an item that lie close together are checked as one
+            (i, start), last = near[n], near[after - 1][1]
             limit = self.limits[i]
-            region = words[max(0, start - limit) : start + self.items[i].size + limit]
+            region = words[max(0, start - limit) : last + self.items[i].size + limit]
+            start = max(start, 0)
             edits = int(edits_within(self.items[i], region[None, :])[0])
             if edits <= limit and (edits, start) < best.get(i, (limit + 1, 0)):
                 best[i] = (edits, start)

@@ -3,11 +3,13 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from eventloom.llm import decontamination, language, line_templates, packing, quality, repeated_text, simhash, token_files, toxicity, winnowing
 from eventloom.llm.tokens import Encoder, default_tokenizer
@@ -102,9 +104,13 @@ def test_repeated_text_matches_counting_every_string(spark, texts):
 
 
 def test_cached_encoding_equals_whole_encoding(texts):
-    encode = Encoder(default_tokenizer())
-    for text in ["a  b", "a   b", "a\n b", "x <|endoftext|> y", "don't, we'll.", *(t or "" for t in texts.values())]:
-        assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    """White space of all kinds, next to words and marks, and a special token that a text names."""
+    encode, whole = Encoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    rng = random.Random(6)
+    parts = ["a", "Bc", "é", "漢", "1", "'s", ".", ",", "-", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\u2003"]
+    mixed = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    for text in ["x <|endoftext|> y", "<|endoftext|>", "don't, we'll.", *mixed, *(t or "" for t in texts.values())]:
+        assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_token_files_round_trip(spark, texts, tmp_path):
@@ -269,3 +275,79 @@ def test_languages_on_held_out_rows(spark):
     odd = frame(spark, {1: None, 2: "", 3: "12 !? 34", 4: "é"})
     names, logs = language.train(docs)
     assert [r.lang_pred == "und" for r in language.identify(odd, names, logs).orderBy("doc_id").collect()] == [True, True, True, False]
+
+
+def without_recurring(spark, docs: dict) -> dict:
+    return {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark, frame(spark, docs)).collect()}
+
+
+def test_sentences_about_different_things_stay(spark):
+    """Made-up facts that are built alike, and lines of numbers, which recur only if they are equal."""
+    facts = ["Revenue rose {} percent to {} million euros in the year {}", "The capital of the state of {} is the city of {}"]
+    values = [(5, 300, 2020), (9, 870, 2023), (4, 512, 2021)], [("Texas", "Austin"), ("Ohio", "Columbus"), ("Utah", "Provo")]
+    docs = {10 * n + i: f"{words(10 * n + i, 12)}\n{fact.format(*own)}" for n, fact in enumerate(facts) for i, own in enumerate(values[n])}
+    assert without_recurring(spark, docs) == docs
+    phone = "+49 30 1234 5678 / +49 30 1234 5679"
+    docs = {i: f"{words(i, 12)}\n{phone}\n{i} 3{i} 44{i} 5{i} 6 7 8{i} 9" for i in range(7)}
+    assert without_recurring(spark, docs) == {i: t if i == 0 else t.replace(f"\n{phone}", "") for i, t in docs.items()}
+
+
+def test_recurring_lines_match_comparing_all_lines(spark):
+    """Made-up forms with fields at random places, some in too few documents, among single and equal lines."""
+    rng = random.Random(8)
+    forms = []
+    for n in range(12):
+        form = words(700 + n, rng.randint(10, 24)).split()
+        for at in rng.sample(range(3, len(form)), len(form) // 6):
+            form[at] = None
+        forms.append((form, 3 + n % 6))
+    lines = [(n, " ".join(w or words(rng.randrange(10**6), 1) for w in form)) for n, (form, uses) in enumerate(forms) for _ in range(uses)]
+    lines += [(100 + i, words(2000 + i, 14)) for i in range(30)] + [(200 + i % 4, words(3000 + i % 4, 5 + 3 * (i % 4))) for i in range(8)]
+    rng.shuffle(lines)
+    docs = {i: f"{words(5000 + i, 11)}\n{line}" for i, (_, line) in enumerate(lines)}
+    kinds = [n for n, _ in lines]
+    enough = lambda n: kinds.count(n) >= (5 if n < 12 else 2 if 5 + 3 * (n - 200) >= 8 else 3)
+    gone = {i for i, n in enumerate(kinds) if enough(n) and kinds.index(n) != i}
+    assert without_recurring(spark, docs) == {i: t.split("\n")[0] if i in gone else t for i, t in docs.items()} and len(gone) > 20
+
+
+def test_many_lines_with_a_common_phrase_take_little_time():
+    rng = np.random.default_rng(5)
+    lines = np.concatenate([np.tile(np.arange(1, 8), (40_000, 1)), rng.integers(100, 5000, (40_000, 5))], axis=1)
+    lines[::100, 7:11] = 9
+    begin = time.process_time()
+    found = list(line_templates.templates_among(lines, np.ones(len(lines)), 5))
+    assert time.process_time() - begin < 20
+    assert any(set(range(0, 40_000, 100)) <= set(own.tolist()) for own in found)
+
+
+@pytest.mark.parametrize("size", [800, 3000])
+def test_long_items_are_ready_in_seconds(size):
+    items = [(i, words(4000 + i, size)) for i in range(20)] + [(100 + i, words(5000 + i, 20)) for i in range(20)]
+    begin = time.process_time()
+    benchmark = decontamination.Benchmark(items)
+    assert time.process_time() - begin < 30 and min(benchmark.recall.values()) >= 0.97
+    rng, found = random.Random(9), 0
+    for i, text in items[:20]:
+        edited = text.split()
+        for at in rng.sample(range(size), size // 5):
+            edited[at] = rng.choice(["", "changed"])
+        found += i in [benchmark.ids[n] for n, _, _ in benchmark.search(f"{words(1, 50)} {' '.join(edited)} {words(2, 50)}")]
+    assert found >= 19
+
+
+def test_leaks_match_comparing_every_stretch():
+    """Short items against the least edits over all stretches of a text."""
+    items = [(i, words(6000 + i, 15 + i % 6)) for i in range(30)]
+    benchmark, rng, missed = decontamination.Benchmark(items), random.Random(4), 0
+    for n in range(60):
+        own = items[n % 30][1].split()
+        for at in rng.sample(range(len(own)), rng.randint(0, 5)):
+            own[at] = rng.choice(["", "changed", f"{own[at]} added"])
+        text = f"{words(n, 20)} {' '.join(own)} {words(900 + n, 20)}"
+        region = np.array([[benchmark.numbers.get(w, 0) for w in decontamination.words_of(text)]])
+        want = {i for i, item in enumerate(benchmark.items) if decontamination.edits_within(item, region)[0] <= benchmark.limits[i]}
+        got = {i for i, _, _ in benchmark.search(text)}
+        assert got <= want
+        missed += len(want - got)
+    assert missed <= 1
