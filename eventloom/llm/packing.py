@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.frames import table, texts_of
-from eventloom.llm.tokens import default_tokenizer, shared_encoder
+from eventloom.llm.tokens import byte_letters, default_tokenizer, shared_encoder
 
 STRETCH = 1 << 19
 SEQUENCE, SENTENCE, INSIDE = 1, 2, 24  # cost of a sequence, and of a cut at a sentence's end and elsewhere, in padding ids
@@ -98,7 +98,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, i
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared_encoder(tokenizer)
         names = (encode.tokenizer.id_to_token(i) or "" for i in range(encode.size))
-        sentence_end = np.array([n[-1:] in (".", "!", "?", encode.letters[10]) for n in names])
+        sentence_end = np.array([n[-1:] in (".", "!", "?", byte_letters()[10]) for n in names])
         sequence = TaskContext.get().partitionId() << 33
         ids: list = []
         parts: list[np.ndarray] = []
