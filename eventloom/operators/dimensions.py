@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.time import ts_lit
+from eventloom.functions.time import ts_lit, utc_date
 
 
 def refresh_repositories(wide: DataFrame, as_of: dt.datetime | str) -> DataFrame:
@@ -87,3 +87,55 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str], versio
     ]
     merged = stored.unionByName(fresh, allowMissingColumns=True).groupBy(*keys).agg(*values)
     return merged.select(*target.columns)
+
+
+def entities(events: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """What events tell about each repository and user (``kind``, ``id``), with the times that this dates from.
+
+    Works on flat and wide events alike; only the latter carry branches.
+    """
+    branch = F.lit(None).cast("string")
+    if "master_branch" in events.columns:
+        branch = F.when((F.col("event_type") == "CreateEvent") & (F.col("ref_type") == "repository"), F.col("master_branch"))
+    at, is_push = F.col("created_at"), F.col("event_type") == "PushEvent"
+    repository = F.struct(F.lit("repository").alias("kind"), F.col("repo_id").alias("id"), F.col("repo_name").alias("name"), F.when(is_push, at).alias("pushed_at"), branch.alias("default_branch"))
+    user = F.struct(F.lit("user").alias("kind"), F.col("actor_id").alias("id"), F.col("actor_login").alias("name"), F.lit(None).cast("timestamp").alias("pushed_at"), F.lit(None).cast("string").alias("default_branch"))
+    rows = events.select(at.alias("updated_at"), F.inline(F.array(repository, user))).where(F.col("id").isNotNull())
+    rows = rows.withColumn("name_at", F.when(F.col("name").isNotNull(), F.col("updated_at"))).withColumn("branch_at", F.when(F.col("default_branch").isNotNull(), F.col("updated_at")))
+    return newest_entities(rows.withColumn("last_updated", ts_lit(as_of)))
+
+
+def newest_entities(rows: DataFrame) -> DataFrame:
+    """One row for each entity, every column as of the latest row that knows it.
+
+    As each column keeps its own time, rows can be merged in any order and again and again.
+    """
+    newest = lambda column, time: F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(time, column))).alias(column)
+    return rows.groupBy("kind", "id").agg(
+        newest("name", "name_at"),
+        F.max("name_at").alias("name_at"),
+        F.max("updated_at").alias("updated_at"),
+        F.max("pushed_at").alias("pushed_at"),
+        newest("default_branch", "branch_at"),
+        F.max("branch_at").alias("branch_at"),
+        F.max("last_updated").alias("last_updated"),
+    )
+
+
+def name_history(events: DataFrame) -> DataFrame:
+    """Periods in which a repository had one name: ``valid_from``, ``valid_to`` (NULL for the last) and ``is_current``.
+
+    Events are ordered by time, then name.  Changes are looked for within each day, and a
+    day's first name is compared with the last one of the repository's day before, so a busy
+    repository's events are spread over its days.
+    """
+    named = events.select("repo_id", "repo_name", "created_at", utc_date(F.col("created_at")).alias("day"))
+    named = named.where(F.col("repo_id").isNotNull() & F.col("repo_name").isNotNull()).distinct()
+    last = named.groupBy("repo_id", "day").agg(F.max_by("repo_name", F.struct("created_at", "repo_name")).alias("last"))
+    carried = last.select("repo_id", "day", F.lag("last").over(Window.partitionBy("repo_id").orderBy("day")).alias("carried"))
+    before = F.lag("repo_name").over(Window.partitionBy("repo_id", "day").orderBy("created_at", "repo_name"))
+    turns = named.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col("repo_name")))
+    starts = turns.join(carried, ["repo_id", "day"]).where(~F.coalesce("before", "carried").eqNullSafe(F.col("repo_name")))
+    next_start = F.lead("created_at").over(Window.partitionBy("repo_id").orderBy("created_at", "repo_name"))
+    periods = starts.select("repo_id", "repo_name", F.col("created_at").alias("valid_from"), next_start.alias("valid_to"))
+    return periods.withColumn("is_current", F.col("valid_to").isNull())

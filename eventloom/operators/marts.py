@@ -130,9 +130,13 @@ def hourly_activity(events: DataFrame, run_time: dt.datetime | str) -> DataFrame
     run = to_instant(run_time)
     start = run - dt.timedelta(hours=2)
     end = run.replace(minute=0, second=0, microsecond=0)
+    return summarize_hours(hourly_window(events, start, end)).withColumn("etl_processed_at", ts_lit(run))
+
+
+def summarize_hours(events: DataFrame) -> DataFrame:
+    """Counts, exact distinct actors and repositories, and commits by (hour, type)."""
     return (
-        hourly_window(events, start, end)
-        .select(
+        events.select(
             utc_hour(F.col("created_at")).alias("hour"),
             "event_type",
             "actor_login",
@@ -148,7 +152,6 @@ def hourly_activity(events: DataFrame, run_time: dt.datetime | str) -> DataFrame
             F.sum(F.coalesce(F.col("payload_size"), F.lit(0))).cast("bigint").alias("total_commits"),
             F.sum(F.coalesce(F.col("payload_distinct_size"), F.lit(0))).cast("bigint").alias("distinct_commits"),
         )
-        .withColumn("etl_processed_at", ts_lit(run))
     )
 
 

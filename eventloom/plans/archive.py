@@ -6,6 +6,8 @@ it is a parameter, never the wall clock.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,12 @@ from eventloom.operators import validate as V
 from eventloom.plans.ingest import IngestPaths, ingest_archives, process_landed_objects as process_objects
 from eventloom.plans.ingest import read_ingested_events
 from eventloom.schemas import FLAT_COLUMNS
-from eventloom.session import ensure_utc, join_path, work_dir
+from eventloom.session import ensure_utc, join_path, materialize, work_dir
 from eventloom.sources import staging as S
 from eventloom.sources import tables as T
 
 AS_OF = "2024-06-29T00:00:00Z"
+log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +103,10 @@ def reconcile_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     lines = _lines(spark, tables_dir).where(F.col("source_file").startswith("2024-06-20-"))
     events = A.on_day(T.loaded_events(spark, tables_dir), "2024-06-20")
     table_side = A.distinct_profile(events, [c for c in FLAT_COLUMNS if c != "payload_issue_labels"])
-    return P.reconcile_counts(table_side, P.raw_distinct_profile(lines))
+    result = materialize(P.reconcile_counts(table_side, P.raw_distinct_profile(lines)), "reconciliation")
+    for row in result.groupBy("status").count().orderBy("status").collect():
+        log.info("distinct counts of fields, %s: %d", row["status"], row["count"])
+    return result
 
 
 def largest_pushes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,16 @@ independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventloom.functions.time import ts_lit
 from eventloom.operators import analytics as A
 from eventloom.operators import dedup as D
 from eventloom.operators import marts as M
 from eventloom.operators import validate as V
-from eventloom.session import ensure_utc
+from eventloom.operators.dimensions import name_history
+from eventloom.plans.maintenance import read_hours, read_rollup, store_hours, store_rollup
+from eventloom.session import ensure_utc, materialize, work_dir
 from eventloom.sources import tables as T
 
 REPORT_DAY = "2024-06-15"
@@ -30,9 +34,16 @@ def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dedup_events(_events(spark, tables_dir))
 
 
+def repository_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of every repository and when each was valid."""
+    return name_history(_events(spark, tables_dir))
+
+
 def repo_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily repository rollup over the stored rows."""
-    return M.repo_daily_stats(_events(spark, tables_dir))
+    """Daily repository rollup over the stored rows, as stored by day."""
+    path = work_dir(spark, "repo-daily-stats")
+    store_rollup(M.repo_daily_stats(_events(spark, tables_dir)), path)
+    return read_rollup(spark, path)
 
 
 def developer_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +67,15 @@ def bot_vs_human_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly summary of a run at 12:20 on the report day."""
-    return M.hourly_activity(_events(spark, tables_dir), "2024-06-15T12:20:00Z")
+    """Hourly summary of a run at 12:20 on the report day, after the run of the hour before it.
+
+    Both look back over the hour between them, so the later run replaces its rows.
+    """
+    events, path = _events(spark, tables_dir), work_dir(spark, "hourly-activity")
+    for run_time in ("2024-06-15T11:20:00Z", "2024-06-15T12:20:00Z"):
+        summary = materialize(M.hourly_activity(events, run_time), "hourly-run")
+        store_hours(spark, summary, summary.select("hour").distinct(), path)
+    return read_hours(spark, path).where(F.col("etl_processed_at") == ts_lit(run_time))
 
 
 def hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,6 +116,34 @@ PIPELINE_LOG = StructType(
     ]
 )
 
+# A discussion item as the poller writes it; absent keys are NULL.
+DISCUSSION_ITEM = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("by", StringType()),
+        StructField("time", LongType()),
+        StructField("type", StringType()),
+        StructField("title", StringType()),
+        StructField("url", StringType()),
+        StructField("text", StringType()),
+        StructField("score", LongType()),
+        StructField("descendants", LongType()),
+        StructField("parent", LongType()),
+        StructField("kids", ArrayType(LongType())),
+        StructField("dead", BooleanType()),
+        StructField("deleted", BooleanType()),
+        StructField("parts", ArrayType(LongType())),
+        StructField("poll", LongType()),
+    ]
+)
+DISCUSSION_DOCUMENT = StructType(
+    [
+        StructField("stories", ArrayType(DISCUSSION_ITEM)),
+        StructField("comments", ArrayType(DISCUSSION_ITEM)),
+        StructField("fetched_at", StringType()),
+    ]
+)
+
 DEAD_LETTER = StructType(
     [
         StructField("source_file", StringType()),

@@ -1,34 +1,48 @@
 """Reading hourly archives: gzip NDJSON files, or a table of their lines.
 
 An archive is one gzip file per UTC hour.  Gzip cannot be split, so each file
-is read by one task, in order; ``monotonically_increasing_id`` is therefore
-increasing through each file and serves as its line number (unique per file,
-not dense).  Lines carry the archive's base name as ``source_file``.
+is read by one task, in order.  Lines carry the archive's base name as
+``source_file`` and their place in the file as ``line_no``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.schemas import ARCHIVE_LINE
 
 
-def read_archive_files(spark: SparkSession, paths: str | list[str], path_glob: str | None = None) -> DataFrame:
-    """Read gzip or plain NDJSON archives into ``source_file, line_no, line`` rows.
+def read_archive_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read gzip archives into ``source_file, line_no, line`` rows.
 
-    Blank lines are kept, as they count as lines of the file; validation
-    skips them.  A trailing carriage return stays part of the line.
+    ``line_no`` is the line's position in its file, from 0, whichever other files are
+    read and however Spark divides the work.  Only a line feed ends a line, so a carriage
+    return stays part of it, and blank lines count.
     """
-    reader = spark.read.format("text")
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    raw = reader.load(paths)
-    return raw.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    text = spark.read.option("lineSep", "\n").text(paths)
+    named = text.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, count = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            paths = batch["path"]
+            changes = np.flatnonzero(pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)) + 1
+            starts, ends = np.r_[0, changes], np.r_[changes, batch.num_rows]
+            numbers = np.arange(batch.num_rows) - np.repeat(starts, ends - starts)
+            if paths[0].as_py() == path:
+                numbers[: ends[0]] += count
+            path, count = paths[-1].as_py(), int(numbers[-1]) + 1
+            yield pa.RecordBatch.from_arrays([batch["source_file"], pa.array(numbers), batch["line"]], ["source_file", "line_no", "line"])
+
+    return named.mapInArrow(number, "source_file string, line_no long, line string")
 
 
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.schemas import FLAT_COLUMNS, FLAT_EVENT
-from eventloom.session import join_path, materialize, path_exists
-from eventloom.sources.warehouse import EVENT_PARTITIONS, read_events, with_emptied, with_event_date, write_events
+from eventloom.session import join_path, materialize
+from eventloom.sources.warehouse import read_events, replace_events, with_event_date
 
 STAGING_PREFIX = "processed"
 ROWS_PER_STAGING_FILE = 50_000
@@ -100,11 +100,7 @@ def load_staged(spark: SparkSession, staging_root: str, table_path: str) -> Data
     never deleted.
     """
     staged = materialize(with_event_date(read_staging(spark, staging_root)), "staged")
-    events = staged.drop("staged_file")
-    if path_exists(spark, table_path):
-        stored = spark.read.schema(events.schema).parquet(table_path).join(staged, "source_file", "left_semi")
-        events = with_emptied(events, stored, EVENT_PARTITIONS)
-    write_events(events, table_path)
+    replace_events(spark, staged.drop("staged_file"), staged, table_path)
     return staged.groupBy("staged_file", "source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
 
 

@@ -71,17 +71,19 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(event_table_schema()).parquet(path)
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """An event table's rows, without those that only stand for an emptied partition."""
+    return spark.read.parquet(path).where(F.col("event_type").isNotNull())
+
+
 def table_name(prefix: str) -> str:
     """A fresh catalog table name."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def register_partitioned_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str]) -> str:
-    """Register Parquet files at ``path`` as a partitioned catalog table and discover its partitions."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = ", ".join(f"`{p}`" for p in partition_by)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
+def save_partitioned_table(df: DataFrame, name: str, partition_by: list[str]) -> str:
+    """Save rows as a table that the catalog manages, so that dropping a partition deletes its files."""
+    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).format("parquet").saveAsTable(name)
     return name
 
 
@@ -97,13 +99,13 @@ def expired_dates(events: DataFrame, as_of: dt.datetime | str, days: int) -> Dat
 
 
 def expire_partitions(spark: SparkSession, table: str, as_of: dt.datetime | str, days: int) -> DataFrame:
-    """Drop the catalog table's day partitions older than the retention window.
+    """Drop the catalog table's day partitions older than the retention window, with their files.
 
     Returns the per-date report computed before the drop.  The list of
     expired dates is one value per day, so bringing it to the driver to issue
     the drops is bounded by the table's age, not its size.
     """
-    report = expired_dates(spark.table(table), as_of, days).checkpoint()
+    report = materialize(expired_dates(spark.table(table), as_of, days), "expired")
     for row in report.where("expired").select("event_date").collect():
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (event_date = DATE'{row.event_date.isoformat()}')")
     return report
@@ -128,6 +130,14 @@ def on_days(table: DataFrame, name: str, days: DataFrame) -> DataFrame:
     return table.where((F.col(name).isNull() & F.lit(None in values)) | known)
 
 
+def of_files(table: DataFrame, files: DataFrame) -> DataFrame:
+    """The table's rows from the given source files.
+
+    The names (one for each file of a run) become literals, so only those files' partitions are read.
+    """
+    return table.where(F.col("source_file").isin([r.source_file for r in files.select("source_file").distinct().collect()]))
+
+
 def with_emptied(rows: DataFrame, stored: DataFrame, partition_by: list[str]) -> DataFrame:
     """``rows`` and one row of NULLs for each partition of ``stored`` that ``rows`` leaves without any.
 
@@ -138,6 +148,15 @@ def with_emptied(rows: DataFrame, stored: DataFrame, partition_by: list[str]) ->
     return rows.unionByName(materialize(emptied, "emptied"), allowMissingColumns=True)
 
 
+def replace_events(spark: SparkSession, events: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Replace all rows that the given source files have in the event table, and return the days that this changes."""
+    events = events if "event_date" in events.columns else with_event_date(events)
+    if path_exists(spark, path):
+        events = with_emptied(events, of_files(spark.read.schema(events.schema).parquet(path), files), EVENT_PARTITIONS)
+    write_events(events, path)
+    return events.select("event_date").distinct()
+
+
 def replace_file_rows(spark: SparkSession, rows: DataFrame, files: DataFrame, path: str) -> None:
     """Replace every row of the given source files in a table partitioned by ``archive_date``.
 

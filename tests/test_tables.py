@@ -19,7 +19,7 @@ from eventloom.plans.maintenance import refresh_repo_rollup, store_rollup, upser
 from eventloom.schemas import FLAT_COLUMNS
 from eventloom.sources import listing as LS
 from eventloom.sources import staging as S
-from eventloom.sources.warehouse import expire_partitions, register_partitioned_table, table_name, write_partitioned
+from eventloom.sources.warehouse import expire_partitions, save_partitioned_table, table_name, write_events, write_partitioned
 from tests.conftest import tables
 from tests.helpers import rows_of, same_rows
 
@@ -172,10 +172,11 @@ def test_rollup_refresh_equals_recompute(spark, tmp_path):
         "event_date", F.to_date("created_at")
     )
     events_path, rollup_path = str(tmp_path / "events"), str(tmp_path / "rollup")
-    write_partitioned(events, events_path, ["event_date"], mode="errorifexists")
+    write_events(events.withColumn("source_file", F.lit(None).cast("string")), events_path)
     store_rollup(repo_daily_stats(spark.read.parquet(events_path), exact=True), rollup_path)
     new = small_events(spark)
-    refreshed = refresh_repo_rollup(spark, events_path, rollup_path, new, exact=True)
+    for _ in range(2):  # a run that is tried again adds no event twice
+        refreshed = refresh_repo_rollup(spark, events_path, rollup_path, new, exact=True)
     everything = events.select(*FLAT_COLUMNS).unionByName(new.select(*FLAT_COLUMNS))
     full = repo_daily_stats(everything, exact=True)
     cols = ["day", "repo_name", "total_events", "pushes", "issues", "pull_requests", "stars", "forks", "unique_contributors"]
@@ -187,14 +188,14 @@ def test_expiry_drops_old_dates(spark, tmp_path):
     events = spark.read.parquet(os.path.join(folder, "loaded_events.parquet")).withColumn(
         "event_date", F.to_date("created_at")
     )
-    path = str(tmp_path / "events")
-    write_partitioned(events, path, ["event_date"], mode="errorifexists")
-    name = register_partitioned_table(spark, table_name("events"), path, events.schema, ["event_date"])
+    name = save_partitioned_table(events, table_name("events"), ["event_date"])
+    path = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
     report = {r.event_date: (r.rows, r.expired) for r in expire_partitions(spark, name, AS_OF, 14).collect()}
     limit = dt.date(2024, 6, 15)
     assert all(expired == (d < limit) for d, (_, expired) in report.items())
     left = {r.event_date for r in spark.table(name).select("event_date").distinct().collect()}
     assert left == {d for d, (_, expired) in report.items() if not expired}
+    assert spark.read.parquet(path).where(F.col("event_date") < F.lit(limit)).count() == 0
     assert sum(n for n, _ in report.values()) == events.count()
 
 
