@@ -19,6 +19,8 @@ nothing.  Rows that share an id follow each other in the order of their texts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from eventloom.llm.frames import table
 
 GRAM, WINDOW = 4, 8  # powers of two
 UNIT = r"(\S{1,8})"
+RANGE_BYTES, MOST_RANGES = 1 << 24, 10_000  # text that one task holds in order, and ranges at most
 LOW = 0x7FFFFFFF  # bits that hold a position
 
 
@@ -71,12 +74,23 @@ def likeness(a: str, b: str) -> Column:
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
-def with_successor(docs: DataFrame, ranges: int) -> tuple[DataFrame, Window]:
+def range_starts(docs: DataFrame) -> list[int]:
+    """First ids of ranges that hold about ``RANGE_BYTES`` of text each, but for longer documents."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = min(MOST_RANGES, size // RANGE_BYTES + 1)
+    return sorted(set(docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(ranges)], 10 * MOST_RANGES)).first()[0] or []))
+
+
+def with_successor(docs: DataFrame) -> tuple[DataFrame, Window]:
     """Documents (doc_id, text) dealt into id ranges, guests from the next range included, and the window that orders them."""
-    shares = [i / ranges for i in range(ranges)]
-    starts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares)).first()[0] or []))
-    first = F.array(*map(F.lit, starts)).cast("array<long>")
-    at = F.size(F.filter(first, lambda s: s <= F.col("doc_id")))
+    starts = range_starts(docs)
+    ranges, each = max(len(starts), 1), math.isqrt(len(starts)) + 1
+    listed = lambda ids: (F.split(F.lit(",".join(map(str, ids))), ",") if ids else F.array()).cast("array<long>")
+    first = listed(starts)
+    # The range of an id is looked up in two steps: among every ``each``-th start, and then among those that follow it.
+    passed = lambda own: F.size(F.filter(own, lambda s: s <= F.col("doc_id")))
+    group = F.greatest(passed(listed(starts[::each])), F.lit(1)) - 1
+    at = (group * each + passed(F.slice(first, group * each + 1, F.lit(each)))).cast("int")
     before = F.when(at > 1, at - 1).otherwise(len(starts))
     own = F.struct(at.alias("range"), F.lit(False).alias("guest"), F.lit(False).alias("again"))
     guest = F.struct(before.alias("range"), F.lit(True).alias("guest"), (at == 1).alias("again"))
@@ -92,7 +106,7 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``positions`` tells where each hash of ``fingerprint`` starts, in units.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    dealt, order = with_successor(rows, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt, order = with_successor(rows)
     known = F.col("doc_id").isNotNull()
     # Texts are dealt out once, and hashed where they have arrived: the second window finds them in order.
     df = dealt.withColumn("next", F.when(known, F.lead("text").over(order)))
