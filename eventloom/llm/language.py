@@ -1,4 +1,4 @@
-"""Language identification: multinomial naive Bayes over hashed byte n-grams.
+"""Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Counts of hashed n-grams are gathered from every labelled document: each task
 adds up its own batches, so only (language, bucket, count) rows are shuffled.
@@ -27,9 +27,9 @@ UNKNOWN = "und"
 
 
 def buckets(text: str) -> np.ndarray:
-    """Hashed byte trigrams and 4-grams of the lower-case text, with repeats."""
-    raw = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)
-    three = raw[:-2] | raw[1:-1] << 8 | raw[2:] << 16
+    """Hashed trigrams and 4-grams of the characters of the lower-case text, with repeats."""
+    raw = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
+    three = (raw[:-2] * np.uint32(0x85EBCA6B) + raw[1:-1]) * np.uint32(0xC2B2AE35) + raw[2:]
     four = three[:-1] * np.uint32(31) + raw[3:] * np.uint32(0x9E3779B1)
     return np.concatenate([three * np.uint32(2654435761), four * np.uint32(2246822519)]) >> np.uint32(32 - BITS)
 
