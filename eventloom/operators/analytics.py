@@ -304,3 +304,40 @@ def _as_text(df: DataFrame, name: str):
     if dtype == "timestamp":
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
+
+
+def load_latency(events: DataFrame, late_minutes: int = 120) -> DataFrame:
+    """Per hour of creation: how many minutes events took to be stored first, and how many took more than ``late_minutes``.
+
+    Events with a row that has no load time are left out, as their first arrival is unknown.
+    """
+    first = (
+        events.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.min(F.struct("etl_create_ts", "created_at")).alias("first"), F.count_if(F.col("etl_create_ts").isNull()).alias("unknown"))
+        .where("unknown = 0")
+        .select("first.*")
+    )
+    delay = (F.unix_micros("etl_create_ts") - F.unix_micros("created_at")) / 60e6
+    delays = first.select(utc_hour(F.col("created_at")).alias("hour"), delay.alias("delay"))
+    return delays.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_minutes"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_minutes"),
+        F.max("delay").alias("max_minutes"),
+        F.count_if(F.col("delay") > late_minutes).alias("late_events"),
+    )
+
+
+def trending_repos(events: DataFrame, as_of: dt.datetime | str, n: int = 100, days: int = 7) -> DataFrame:
+    """The repositories whose new stars grew most from one period of ``days`` to the next, with their latest name."""
+    end = to_instant(as_of)
+    middle, start = end - dt.timedelta(days=days), end - dt.timedelta(days=2 * days)
+    at = F.col("created_at")
+    past = events.where(F.col("repo_id").isNotNull() & (at < ts_lit(end)))
+    stars = past.where((F.col("event_type") == "WatchEvent") & F.col("actor_id").isNotNull() & (at >= ts_lit(start)))
+    fans = stars.select("repo_id", "actor_id", (at >= ts_lit(middle)).alias("new")).distinct()
+    counts = fans.groupBy("repo_id").agg(F.count_if("new").alias("stars"), F.count_if(~F.col("new")).alias("previous_stars")).where("stars > 0")
+    names = past.where(F.col("repo_name").isNotNull()).groupBy("repo_id").agg(F.max_by("repo_name", F.struct("created_at", "repo_name")).alias("repo_name"))
+    top = counts.withColumn("growth", F.col("stars") - F.col("previous_stars")).orderBy(F.desc("growth"), "repo_id").limit(n)
+    return top.join(names, "repo_id", "left").select("repo_id", "repo_name", "stars", "previous_stars", "growth").orderBy(F.desc("growth"), "repo_id")

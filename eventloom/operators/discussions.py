@@ -224,3 +224,19 @@ def domain_distribution(
         .orderBy(F.col("story_count").desc(), F.col("domain").asc_nulls_last())
         .limit(n)
     )
+
+
+def missing_items(items: DataFrame, users: DataFrame) -> DataFrame:
+    """Ids that fetched items or users refer to but that were never fetched, with how many distinct ones refer to each."""
+    listed = F.concat(*[F.coalesce(c, F.array().cast("array<bigint>")) for c in (F.col("kids"), F.col("parts"), F.array("poll"))])
+    by_item = lambda way, target: items.select(F.lit(way).alias("way"), F.col("id").cast("string").alias("by"), target.alias("item_id"))
+    references = (
+        by_item("reply", F.col("parent"))
+        .unionByName(by_item("list", F.explode(listed)))
+        .unionByName(users.select(F.lit("user").alias("way"), F.col("id").alias("by"), F.explode("submitted").alias("item_id")))
+        .where(F.col("item_id").isNotNull())
+        .join(items.select(F.col("id").alias("item_id")), "item_id", "left_anti")
+        .distinct()
+    )
+    count = lambda way, name: F.count_if(F.col("way") == way).alias(name)
+    return references.groupBy("item_id").agg(count("reply", "replies"), count("list", "listed_by"), count("user", "submitted_by"))

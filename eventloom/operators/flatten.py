@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions import json as J
@@ -156,6 +156,36 @@ def widen_events(checked: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     return checked.where("is_valid").select(*[columns[name].alias(name) for name in WIDE_COLUMNS])
 
 
+def extract_commits(checked: DataFrame) -> DataFrame:
+    """One row for each commit that a valid push event lists, and whether it is the commit's first in its repository.
+
+    The first is the earliest pushed, ties going to the first place in the archives.  A
+    missing ``sha`` is no commit to compare, so those rows have no first.
+    """
+    pushes = checked.where(F.col("is_valid") & (J.as_text(J.node(F.col("v"), "$.type")) == "PushEvent"))
+    rows = pushes.select(
+        "source_file",
+        "line_no",
+        F.posexplode(F.try_variant_get("v", "$.payload.commits", "array<variant>")).alias("position", "commit"),
+        J.as_text(J.node(F.col("v"), "$.id")).alias("event_id"),
+        F.col("created_ts").alias("pushed_at"),
+        *[field(F.col("v"), *FLAT_FIELDS[name]).alias(name) for name in ("repo_id", "repo_name")],
+    )
+    commit = F.col("commit")
+    rows = rows.select(
+        *[c for c in rows.columns if c != "commit"],
+        field(commit, "$.sha", "text").alias("sha"),
+        field(commit, "$.author.name", "text").alias("author_name"),
+        field(commit, "$.author.email", "text").alias("author_email"),
+        field(commit, "$.message", "text").alias("message"),
+        field(commit, "$.distinct", "boolean").alias("is_distinct"),
+    )
+    place = ["source_file", "line_no", "position"]
+    alone = F.when(F.col("sha").isNull(), F.xxhash64(*place))  # rows without a sha make no common group
+    order = Window.partitionBy("repo_id", "sha", alone).orderBy("pushed_at", *place)
+    return rows.withColumn("is_first", F.when(F.col("sha").isNotNull(), F.row_number().over(order) == 1))
+
+
 def lenient_projection(lines: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Five columns of every line that parses as a JSON object, absent keys taking defaults.
 

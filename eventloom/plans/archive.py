@@ -50,6 +50,11 @@ def widen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF)
 
 
+def extract_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits listed in the archives' push events."""
+    return FL.extract_commits(checked_archive_lines(spark, tables_dir))
+
+
 def lenient_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.lenient_projection(_lines(spark, tables_dir), AS_OF)
 

@@ -54,6 +54,11 @@ def discussion_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path + "-v1")
 
 
+def missing_discussion_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the poller should fetch next."""
+    return DS.missing_items(_items(spark, tables_dir), T.forum_users(spark, tables_dir))
+
+
 def comment_subtree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DS.comment_subtree(DS.comments(_items(spark, tables_dir), AS_OF))
 
@@ -95,3 +100,15 @@ SELECT id AS username, to_timestamp(created) AS created, karma, about, submitted
        CAST(len(submitted) AS INTEGER) AS submitted_count, TIMESTAMPTZ '2024-06-29 00:00:00+00' AS last_updated
 FROM forum_users
 """
+
+MISSING_DISCUSSION_ITEMS_SQL = """
+WITH refs AS (
+  SELECT 'reply' AS way, CAST(id AS VARCHAR) AS by_id, parent AS item_id FROM forum_items
+  UNION SELECT 'list', CAST(id AS VARCHAR), unnest(kids) FROM forum_items
+  UNION SELECT 'list', CAST(id AS VARCHAR), unnest(parts) FROM forum_items
+  UNION SELECT 'list', CAST(id AS VARCHAR), poll FROM forum_items
+  UNION SELECT 'user', id, unnest(submitted) FROM forum_users)
+SELECT item_id, count(*) FILTER (way = 'reply') AS replies, count(*) FILTER (way = 'list') AS listed_by,
+       count(*) FILTER (way = 'user') AS submitted_by
+FROM refs WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT id FROM forum_items) GROUP BY item_id
+"""

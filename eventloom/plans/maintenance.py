@@ -18,7 +18,7 @@ from eventloom.operators.dimensions import entities, newest_entities
 from eventloom.operators.marts import repo_daily_stats, summarize_hours
 from eventloom.schemas import FLAT_COLUMNS
 from eventloom.session import materialize, path_exists
-from eventloom.sources.warehouse import of_files, on_days, replace_events, stored_rows, with_emptied, with_event_date, write_partitioned
+from eventloom.sources.warehouse import of_files, on_days, replace_events, stored_rows, with_emptied, with_event_date, write_events, write_partitioned
 
 
 def upsert_events(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
@@ -147,3 +147,20 @@ def compact_events(spark: SparkSession, path: str, target_bytes: int = 128 << 20
         merged.write.partitionBy("event_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     after = day_files(spark, path).select("event_date", F.col("files").alias("files_after"))
     return before.join(after, "event_date").select("event_date", "row_count", F.col("files").alias("files_before"), "files_after")
+
+
+def repair_events(spark: SparkSession, path: str, archived: DataFrame) -> DataFrame:
+    """Add archived events that the event table lacks, each once, and report how complete every archive was before.
+
+    ``archived`` has flat events with their ``source_file`` and ``line_no``; of an event's
+    lines the first counts.  Stored rows stay as they are, and a second run adds nothing.
+    """
+    archived = materialize(archived.select("source_file", "line_no", *FLAT_COLUMNS), "archived")
+    known = materialize(stored_rows(spark, path).select("event_id").where("event_id is not null").distinct(), "known-ids").withColumn("known", F.lit(True))
+    events = archived.select("source_file", "event_id").distinct().join(known, "event_id", "left")
+    report = events.groupBy("source_file").agg(F.count(F.lit(1)).alias("archived"), F.count("known").alias("loaded"))
+    status = F.when(F.col("missing") == 0, "complete").when(F.col("loaded") == 0, "absent").otherwise("partial")
+    report = materialize(report.withColumn("missing", F.col("archived") - F.col("loaded")).withColumn("status", status), "completeness")
+    missing = latest_per_key(archived.join(known, "event_id", "left_anti"), ["event_id"], [F.col("source_file"), F.col("line_no")])
+    write_events(missing.select("source_file", *FLAT_COLUMNS), path, mode="append")
+    return report

@@ -134,7 +134,19 @@ def event_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_event(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.previous_event(D.dedup_events(_events(spark, tables_dir)))
+    """The actor's previous event, over the deduplicated table, which is stored once as it is read twice."""
+    narrow = D.dedup_events(_events(spark, tables_dir), ["event_id", "actor_login", "created_at"])
+    return A.previous_event(materialize(narrow, "deduplicated"))
+
+
+def load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the events of each hour took to reach the table."""
+    return A.load_latency(_events(spark, tables_dir))
+
+
+def trending_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories with the greatest growth in stars, a week after the other."""
+    return A.trending_repos(_events(spark, tables_dir), "2024-06-21T00:00:00Z")
 
 
 def find_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +184,7 @@ def mart_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventloom.operators.profiling import mart_checks as checks
 
     events = _events(spark, tables_dir)
-    stg = D.dedup_events(events)
+    stg = materialize(D.dedup_events(events), "deduplicated")
     return checks(
         {
             "repo_daily_stats": M.repo_daily_stats(events),
@@ -362,3 +374,37 @@ SELECT * FROM (VALUES
   ('repo_id', 'min', (SELECT count(*) FROM loaded_events WHERE repo_id < 1))
 ) AS t("column", rule, violations)
 """
+
+REPOSITORY_NAME_HISTORY_SQL = """
+WITH named AS (SELECT DISTINCT repo_id, repo_name, created_at FROM loaded_events WHERE repo_id IS NOT NULL AND repo_name IS NOT NULL),
+ordered AS (SELECT *, lag(repo_name) OVER (PARTITION BY repo_id ORDER BY created_at, repo_name) AS before FROM named),
+starts AS (SELECT * FROM ordered WHERE before IS DISTINCT FROM repo_name),
+periods AS (
+  SELECT repo_id, repo_name, created_at AS valid_from,
+         lead(created_at) OVER (PARTITION BY repo_id ORDER BY created_at, repo_name) AS valid_to
+  FROM starts)
+SELECT *, valid_to IS NULL AS is_current FROM periods
+"""
+
+LOAD_LATENCY_SQL = """
+WITH firsts AS (
+  SELECT event_id, min({'e': etl_create_ts, 'c': created_at}) AS f FROM loaded_events WHERE event_id IS NOT NULL
+  GROUP BY event_id HAVING count(*) = count(etl_create_ts)),
+delays AS (SELECT date_trunc('hour', f.c) AS hour, (epoch_us(f.e) - epoch_us(f.c)) / 60e6 AS delay FROM firsts)
+SELECT hour, count(*) AS events, quantile_disc(delay, 0.5) AS median_minutes, quantile_disc(delay, 0.95) AS p95_minutes,
+       max(delay) AS max_minutes, count(*) FILTER (delay > 120) AS late_events
+FROM delays GROUP BY hour
+"""
+
+TRENDING_REPOS_SQL = """
+WITH past AS (SELECT * FROM loaded_events WHERE repo_id IS NOT NULL AND created_at < TIMESTAMPTZ '2024-06-21 00:00:00+00'),
+fans AS (
+  SELECT DISTINCT repo_id, actor_id, created_at >= TIMESTAMPTZ '2024-06-14 00:00:00+00' AS fresh FROM past
+  WHERE event_type = 'WatchEvent' AND actor_id IS NOT NULL AND created_at >= TIMESTAMPTZ '2024-06-07 00:00:00+00'),
+counts AS (SELECT repo_id, count(*) FILTER (fresh) AS stars, count(*) FILTER (NOT fresh) AS previous_stars FROM fans GROUP BY repo_id),
+names AS (
+  SELECT repo_id, repo_name FROM past WHERE repo_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY created_at DESC, repo_name DESC) = 1)
+SELECT repo_id, repo_name, stars, previous_stars, stars - previous_stars AS growth
+FROM counts LEFT JOIN names USING (repo_id) WHERE stars > 0 ORDER BY growth DESC, repo_id LIMIT 100
+"""

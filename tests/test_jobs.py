@@ -9,11 +9,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from eventloom.operators.dimensions import name_history
 from eventloom.plans.logs import replay_letters
-from eventloom.plans.maintenance import compact_events, read_hours, refresh_hourly_summary, update_dimensions
+from eventloom.plans.maintenance import compact_events, read_hours, refresh_hourly_summary, repair_events, update_dimensions
 from eventloom.schemas import FLAT_EVENT
 from eventloom.sources.discussions import read_discussion_documents
 from eventloom.sources.tables import union_logs
-from eventloom.sources.warehouse import stored_rows
+from eventloom.sources.warehouse import stored_rows, write_events
 
 AS_OF = "2024-06-29T00:00:00Z"
 
@@ -111,3 +111,14 @@ def test_small_files_are_merged_once(spark, tmp_path):
     small = {r.event_date.day: (r.row_count, r.files_after) for r in compact_events(spark, path).collect()}
     assert small == {1: (30, 1), 2: (30, 1), 3: (2, 1)} and sorted(map(repr, spark.read.parquet(path).collect())) == before
     assert all(r.files_before == r.files_after == 1 for r in compact_events(spark, path).collect())
+
+
+def test_missing_events_are_added_once(spark, tmp_path):
+    path = str(tmp_path / "events")
+    write_events(flat(spark, [{"event_id": i, "event_type": "WatchEvent", "at": (1, 1)} for i in ("1", "2", "2", None)]), path)
+    files = [("a", ["1", "2"]), ("b", ["2", "3", "3", "03"]), ("c", ["3", "4"])]
+    archived = flat(spark, [{"event_id": i, "event_type": "WatchEvent", "at": (2, 1), "source_file": f} for f, ids in files for i in ids]).withColumn("line_no", F.monotonically_increasing_id())
+    report = {tuple(r) for r in repair_events(spark, path, archived).collect()}
+    assert report == {("a", 2, 2, 0, "complete"), ("b", 3, 1, 2, "partial"), ("c", 2, 0, 2, "absent")}
+    assert {r.status for r in repair_events(spark, path, archived).collect()} == {"complete"}
+    assert sorted(r.event_id or "" for r in stored_rows(spark, path).collect()) == ["", "03", "1", "2", "2", "3", "4"]

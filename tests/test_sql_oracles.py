@@ -25,6 +25,10 @@ CASES = [
     ("event_type_share", reports.event_type_share, reports.EVENT_TYPE_SHARE_SQL),
     ("previous_event", reports.previous_event, reports.PREVIOUS_EVENT_SQL),
     ("find_events", reports.find_events, reports.FIND_EVENTS_SQL),
+    ("load_latency", reports.load_latency, reports.LOAD_LATENCY_SQL),
+    ("trending_repos", reports.trending_repos, reports.TRENDING_REPOS_SQL),
+    ("missing_discussion_items", discussions.missing_discussion_items, discussions.MISSING_DISCUSSION_ITEMS_SQL),
+    ("repository_name_history", reports.repository_name_history, reports.REPOSITORY_NAME_HISTORY_SQL),
     ("duplicate_ids", reports.duplicate_ids, reports.DUPLICATE_IDS_SQL),
     ("hourly_integrity", reports.hourly_integrity, reports.HOURLY_INTEGRITY_SQL),
     ("check_rules", reports.check_rules, reports.CHECK_RULES_SQL),

@@ -8,7 +8,7 @@ import pytest
 from eventloom.operators import analytics as A
 from eventloom.operators import logs as L
 from eventloom.operators.dimensions import refresh_repositories, refresh_users
-from eventloom.operators.flatten import flatten_events, widen_events
+from eventloom.operators.flatten import extract_commits, flatten_events, widen_events
 from eventloom.operators.profiling import reconcile_counts
 from eventloom.operators.quarantine import quarantine_rejects
 from eventloom.operators.validate import check_lines
@@ -161,3 +161,16 @@ def test_each_alert(spark):
     assert sorted(got["load_error_rate"]) == [("load_jobs", at(h), 100.0) for h, f in enumerate(failed) if f]
     assert got["daily_error_rate"] == [("processor", dt.datetime(2024, 6, 2), 10.0)]
     assert got["failure_streak"] == [("load_jobs", at(23), 5.0)]
+
+
+def test_commits_and_where_they_appear_first(spark):
+    commit = lambda sha, **more: {"sha": sha, "author": {"name": "Ada", "email": "a@example.org"}, "message": "fix\n\nü", "distinct": True, **more}
+    push = lambda commits, hour, **more: event("PushEvent", {"commits": commits}, created_at=f"2024-06-20T{hour:02d}:00:00Z", **more)
+    lines = [push([commit("x"), commit("y", author=None, distinct="no")], 5), push([commit("x"), commit(None), commit("z"), commit("z")], 2), push([commit("x")], 1, repo={"id": 8, "name": "o/c"}), push([], 1), push("none", 1), event("WatchEvent", {"commits": [commit("x")]})]
+    got = [(r.line_no, r.position, r.sha, r.author_name, r.is_distinct, r.is_first) for r in extract_commits(checked(spark, lines)).orderBy("line_no", "position").collect()]
+    assert got == [
+        (0, 0, "x", "Ada", True, False), (0, 1, "y", None, None, True),
+        (1, 0, "x", "Ada", True, True), (1, 1, None, "Ada", True, None), (1, 2, "z", "Ada", True, True), (1, 3, "z", "Ada", True, False),
+        (2, 0, "x", "Ada", True, True),
+    ]
+    assert {r.message for r in extract_commits(checked(spark, lines)).collect()} == {"fix\n\nü"}
