@@ -168,7 +168,7 @@ def process_landed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return process_objects(
         spark,
         T.file_listing(spark, tables_dir),
-        _lines(spark, tables_dir),
+        lambda names: _lines(spark, tables_dir).where(F.col("source_file").isin([name.rsplit("/", 1)[-1] for name in names])),
         paths,
         AS_OF,
         batch_start="2024-06-20T00:00:00Z",

@@ -7,7 +7,7 @@ is read by one task, in order.  Lines carry the archive's base name as
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.schemas import ARCHIVE_LINE
+from eventloom.session import join_path
 
 
 def read_archive_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -45,6 +46,11 @@ def read_archive_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     return named.mapInArrow(number, "source_file string, line_no long, line string")
 
 
+def archive_reader(spark: SparkSession, bucket: str) -> Callable[[list[str]], DataFrame]:
+    """A function that reads the named gzip archives of a bucket or folder."""
+    return lambda names: read_archive_files(spark, [join_path(bucket, name) for name in names])
+
+
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of archive lines under its fixed schema."""
     return spark.read.schema(ARCHIVE_LINE).parquet(path)

@@ -1,6 +1,7 @@
 """Real gzip archives: line numbers, backfill of missing hours, and the stream of landing files."""
 
 import contextlib
+import datetime as dt
 import gzip
 import io
 import json
@@ -8,10 +9,11 @@ import json
 from pyspark.sql import functions as F
 
 from eventloom.plans.backfill import backfill_archives
-from eventloom.plans.ingest import IngestPaths, ingest_archives, read_ingested_events
+from eventloom.plans.ingest import IngestPaths, ingest_archives, process_landed_objects, read_ingested_events
 from eventloom.plans.maintenance import read_hours
 from eventloom.schemas import FILE_AUDIT, FLAT_EVENT
-from eventloom.sources.archive import read_archive_files
+from eventloom.sources.archive import archive_reader, read_archive_files
+from eventloom.sources.listing import LANDING_BUCKET
 from eventloom.sources.warehouse import of_files, read_file_rows, write_events
 from eventloom.streaming.jobs import hourly_updates, stream_ingest
 from tests.helpers import rows_of, same_rows
@@ -105,3 +107,18 @@ def test_hourly_summary_follows_every_batch(spark, tmp_path):
         hourly_updates(spark.readStream.schema(schema).parquet(landing), out, checkpoint).awaitTermination()
         seen += [(n, r.hour.hour, r.event_count, r.unique_actors, r.unique_repos, r.total_commits) for r in read_hours(spark, f"{out}/summary").orderBy("hour").collect()]
     assert seen == [(0, 9, 2, 2, 1, 3), (1, 3, 1, 1, 1, 0), (1, 9, 2, 2, 1, 3), (2, 3, 1, 1, 1, 0), (2, 9, 4, 2, 1, 8)]
+
+
+def test_landed_objects_are_checked_and_then_read(spark, tmp_path):
+    """Objects that fail a check don't exist as files, so reading one would fail."""
+    raw = "activity-archive/raw"
+    for hour in (1, 2):
+        land(tmp_path / raw, hour, [event(hour, hour), "broken"])
+    objects = [(f"{raw}/2024-06-20-1.json.gz", 5, 20), (f"{raw}/2024-06-20-2.json.gz", 5, 19), (f"{raw}/2024-06-20-3.json.gz", 151 << 20, 20), (f"{raw}/2024-13-20-3.json.gz", 5, 20), ("other/x.gz", 5, 20)]
+    listing = spark.createDataFrame([(LANDING_BUCKET, name, size, dt.datetime(2024, 6, day)) for name, size, day in objects], "bucket string, name string, size long, updated timestamp")
+    got = process_landed_objects(spark, listing, archive_reader(spark, str(tmp_path)), paths_in(tmp_path / "out"), AS_OF, "2024-06-20T00:00:00Z")
+    assert {tuple(r) for r in got.collect()} == {
+        (f"{raw}/2024-06-20-1.json.gz", "processed", None, 2, 1, 1), (f"{raw}/2024-06-20-3.json.gz", "too_large", None, None, None, None),
+        (f"{raw}/2024-13-20-3.json.gz", "invalid_name", "invalid_month", None, None, None), ("other/x.gz", "ignored", "path_not_matching", None, None, None),
+    }
+    assert [r.event_id for r in read_ingested_events(spark, str(tmp_path / "out" / "events")).collect()] == ["1"]
