@@ -98,7 +98,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, i
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared_encoder(tokenizer)
         names = (encode.tokenizer.id_to_token(i) or "" for i in range(encode.size))
-        sentence_end = np.array([n[-1:] in (".", "!", "?", byte_letters()[10]) for n in names])
+        marks = (".", "!", "?", byte_letters()[ord("\n")])
+        sentence_end = np.array([n[-1:] in marks for n in names])
         sequence = TaskContext.get().partitionId() << 33
         ids: list = []
         parts: list[np.ndarray] = []
