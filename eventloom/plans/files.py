@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
+from eventloom.operators.trace import trace_archives
 from eventloom.schemas import FLAT_COLUMNS
 from eventloom.session import ensure_utc, work_dir
 from eventloom.sources import listing as LS
@@ -37,6 +38,12 @@ def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LS.missing_hours(_listing(spark, tables_dir), "2024-06-01T00:00:00Z", "2024-06-28T23:00:00Z")
 
 
+def trace_archive_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each hourly archive of the month stopped on its way to the event table."""
+    listing = _listing(spark, tables_dir)
+    return trace_archives(listing, T.pipeline_logs(spark, tables_dir), T.loaded_events(spark, tables_dir), "2024-06-01T00:00:00Z", "2024-06-28T23:00:00Z")
+
+
 class RowCountMismatch(RuntimeError):
     """A copied table does not hold as many rows as its source."""
 
@@ -90,3 +97,25 @@ WHERE 'activity-archive/raw/' || strftime(hour AT TIME ZONE 'UTC', '%Y-%m-%d-')
       || CAST(hour(hour AT TIME ZONE 'UTC') AS VARCHAR) || '.json.gz'
       NOT IN (SELECT name FROM file_listing WHERE bucket = 'dev-evarchive-landing')
 """
+
+TRACE_ARCHIVE_HOURS_SQL = r"""
+WITH hours AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-06-01 00:00:00+00', TIMESTAMPTZ '2024-06-28 23:00:00+00', INTERVAL 1 HOUR)) AS hour),
+named AS (SELECT hour, strftime(hour, '%Y-%m-%d-%-H') AS stem FROM hours),
+runs AS (
+  SELECT regexp_extract(textPayload, 'Completed ([^:]*):', 1) AS file_name, "timestamp" AS logged_at, insert_id,
+         TRY_CAST(regexp_extract(textPayload, '([0-9]+) out,', 1) AS BIGINT) AS records_out
+  FROM pipeline_logs
+  WHERE log_name = 'stderr' AND contains(textPayload, 'Completed') AND textPayload LIKE '%in,%out,%errors%'),
+traced AS (
+  SELECT hour, stem || '.json.gz' AS file_name,
+         EXISTS (FROM file_listing WHERE bucket = 'dev-evarchive-landing' AND name = 'activity-archive/raw/' || stem || '.json.gz') AS landed,
+         (SELECT count(*) FROM runs WHERE runs.file_name = stem || '.json.gz') AS processing_runs,
+         (SELECT arg_max({'n': records_out}, {'a': logged_at, 'i': insert_id}).n FROM runs WHERE runs.file_name = stem || '.json.gz') AS records_out,
+         (SELECT count(*) FROM file_listing WHERE bucket = 'dev-evarchive-staging'
+            AND starts_with(name, 'processed/' || stem || '-chunk-') AND regexp_full_match(name, '.*-chunk-[0-9]{3,}[.]ndjson[.]gz')) AS staged_files,
+         (SELECT count(*) FROM loaded_events WHERE date_trunc('hour', created_at) = hour) AS table_rows
+  FROM named)
+SELECT *, CASE WHEN NOT landed THEN 'download' WHEN processing_runs = 0 THEN 'processing' WHEN staged_files = 0 THEN 'staging'
+               WHEN table_rows = 0 THEN 'load' END AS stopped_at
+FROM traced
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import base_name
@@ -97,6 +97,12 @@ def gate_file_size(routed_landing: DataFrame, max_mb: float = 150) -> DataFrame:
     return routed_landing.select("name", "size", size_mb.alias("size_mb"), (size_mb > F.lit(float(max_mb))).alias("rejected"))
 
 
+def expected_archives(spark: SparkSession, start: dt.datetime | str, end: dt.datetime | str) -> DataFrame:
+    """Every hour from ``start`` to ``end``, both included, and the name of its archive."""
+    hours = spark.range(1).select(F.explode(F.sequence(ts_lit(start), ts_lit(end), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return hours.withColumn("file_name", F.concat(F.date_format("hour", "yyyy-MM-dd-H"), F.lit(".json.gz")))
+
+
 def missing_hours(
     listing: DataFrame,
     start: dt.datetime | str,
@@ -110,12 +116,6 @@ def missing_hours(
     not count as present.  The hour range is generated by Spark and anti-joined
     with the listing.
     """
-    spark = listing.sparkSession
-    hours = spark.range(1).select(
-        F.explode(F.sequence(ts_lit(start), ts_lit(end), F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    expected = hours.withColumn(
-        "file_name", F.concat(F.date_format("hour", "yyyy-MM-dd-H"), F.lit(".json.gz"))
-    ).withColumn("_object", F.concat(F.lit(raw_prefix), F.col("file_name")))
+    expected = expected_archives(listing.sparkSession, start, end).withColumn("_object", F.concat(F.lit(raw_prefix), F.col("file_name")))
     present = listing.where(F.col("bucket") == landing_bucket).select(F.col("name").alias("_object"))
     return expected.join(present, "_object", "left_anti").select("hour", "file_name")

@@ -41,6 +41,7 @@ CASES = [
     ("top_commenters", discussions.top_commenters, discussions.TOP_COMMENTERS_SQL),
     ("discussion_users", discussions.discussion_users, discussions.DISCUSSION_USERS_SQL),
     ("route_files", files.route_files, files.ROUTE_FILES_SQL),
+    ("trace_archive_hours", files.trace_archive_hours, files.TRACE_ARCHIVE_HOURS_SQL),
     ("missing_hours", files.missing_hours, files.MISSING_HOURS_SQL),
 ]
 
