@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.text import sorted_list
+from eventloom.functions.text import actor_class, sorted_list
 from eventloom.functions.time import date_lit, to_instant, ts_lit, utc_date, utc_hour
 
 
@@ -341,3 +341,51 @@ def trending_repos(events: DataFrame, as_of: dt.datetime | str, n: int = 100, da
     names = past.where(F.col("repo_name").isNotNull()).groupBy("repo_id").agg(F.max_by("repo_name", F.struct("created_at", "repo_name")).alias("repo_name"))
     top = counts.withColumn("growth", F.col("stars") - F.col("previous_stars")).orderBy(F.desc("growth"), "repo_id").limit(n)
     return top.join(names, "repo_id", "left").select("repo_id", "repo_name", "stars", "previous_stars", "growth").orderBy(F.desc("growth"), "repo_id")
+
+
+def pull_request_lifecycle(wide: DataFrame) -> DataFrame:
+    """When each pull request was opened, first reviewed, closed and merged, and the hours that merging took."""
+    kind, at = F.col("event_type"), F.col("created_at")
+    change, review = kind == "PullRequestEvent", kind == "PullRequestReviewEvent"
+    requests = (
+        wide.where(F.col("pr_number").isNotNull() & (change | review))
+        .groupBy("repo_id", "pr_number")
+        .agg(
+            F.min(F.when(change & (F.col("action") == "opened"), at)).alias("opened_at"),
+            F.min(F.when(review, at)).alias("first_review_at"),
+            F.max(F.when(change & (F.col("action") == "closed"), at)).alias("closed_at"),
+            F.min(F.when(change & F.col("pr_merged"), at)).alias("merged_at"),
+            F.count_distinct(F.when(review, F.col("event_id"))).alias("reviews"),
+            F.count_if(change).alias("changes"),
+        )
+        .where("changes > 0")
+        .drop("changes")
+    )
+    hours = (F.unix_micros("merged_at") - F.unix_micros("opened_at")) / 3600e6
+    return requests.withColumn("hours_to_merge", F.when(F.col("merged_at") >= F.col("opened_at"), hours))
+
+
+def developer_retention(events: DataFrame) -> DataFrame:
+    """Developers by the week of their first event, and how many of them were active in each week since."""
+    people = events.where(F.col("actor_id").isNotNull() & (actor_class(F.col("actor_login")) == "human"))
+    weeks = people.select("actor_id", F.to_date(F.date_trunc("week", "created_at")).alias("week")).groupBy("actor_id").agg(F.collect_set("week").alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    counts = active.groupBy("cohort_week", later).agg(F.count(F.lit(1)).alias("active_developers"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_developers"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size).withColumn("retention_pct", F.col("active_developers") * 100.0 / F.col("cohort_size"))
+
+
+def contributor_concentration(events: DataFrame) -> DataFrame:
+    """Per repository: commits, developers, the largest one's share, and the fewest who made half of the commits."""
+    pushes = events.where((F.col("event_type") == "PushEvent") & (actor_class(F.col("actor_login")) == "human")).dropna(subset=["event_id", "repo_id", "actor_id"])
+    once = pushes.groupBy("repo_id", "actor_id", "event_id").agg(F.max(F.coalesce("payload_distinct_size", F.lit(0))).alias("commits"))
+    people = once.groupBy("repo_id", "actor_id").agg(F.sum("commits").alias("own")).where("own >= 1")
+    largest_first = Window.partitionBy("repo_id").orderBy(F.desc("own"), "actor_id")
+    ranked = people.select("repo_id", "own", F.row_number().over(largest_first).alias("place"), F.sum("own").over(largest_first).alias("so_far"), F.sum("own").over(Window.partitionBy("repo_id")).alias("commits"))
+    return ranked.groupBy("repo_id").agg(
+        F.max("commits").alias("commits"),
+        F.count(F.lit(1)).alias("developers"),
+        (F.max("own") * 100.0 / F.max("commits")).alias("top_share_pct"),
+        F.min(F.when(F.col("so_far") * 2 >= F.col("commits"), F.col("place"))).cast("bigint").alias("half_made_by"),
+    )

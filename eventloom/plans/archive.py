@@ -118,6 +118,11 @@ def largest_pushes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.largest_pushes(FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF), "2024-06-24")
 
 
+def pull_request_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pull request from opening to merging."""
+    return A.pull_request_lifecycle(FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF))
+
+
 def pr_merge_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.pr_merge_rate(FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF), AS_OF)
 

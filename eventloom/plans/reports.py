@@ -149,6 +149,16 @@ def trending_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.trending_repos(_events(spark, tables_dir), "2024-06-21T00:00:00Z")
 
 
+def developer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts of developers and how many stayed active."""
+    return A.developer_retention(_events(spark, tables_dir))
+
+
+def contributor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories that depend on few people."""
+    return A.contributor_concentration(_events(spark, tables_dir))
+
+
 def find_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Push and pull-request events of one repository over two days, newest first."""
     return A.find_events(
@@ -408,3 +418,30 @@ names AS (
 SELECT repo_id, repo_name, stars, previous_stars, stars - previous_stars AS growth
 FROM counts LEFT JOIN names USING (repo_id) WHERE stars > 0 ORDER BY growth DESC, repo_id LIMIT 100
 """
+
+HUMAN_SQL = """coalesce(NOT (actor_login LIKE '%[bot]' OR actor_login LIKE '%-bot' OR actor_login LIKE '%Bot'
+  OR actor_login IN ('dependabot', 'renovate', 'github-actions')), true)"""
+
+DEVELOPER_RETENTION_SQL = f"""
+WITH weeks AS (
+  SELECT DISTINCT actor_id, CAST(date_trunc('week', created_at) AS DATE) AS week FROM loaded_events
+  WHERE actor_id IS NOT NULL AND {HUMAN_SQL}),
+cohorts AS (SELECT *, min(week) OVER (PARTITION BY actor_id) AS cohort_week FROM weeks),
+counts AS (
+  SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS active_developers
+  FROM cohorts GROUP BY ALL),
+sizes AS (SELECT cohort_week, count(DISTINCT actor_id) AS cohort_size FROM cohorts GROUP BY ALL)
+SELECT cohort_week, weeks_later, active_developers, cohort_size, active_developers * 100.0 / cohort_size AS retention_pct
+FROM counts JOIN sizes USING (cohort_week)
+"""
+
+CONTRIBUTOR_CONCENTRATION_SQL = f"""
+WITH once AS (
+  SELECT repo_id, actor_id, event_id, max(coalesce(payload_distinct_size, 0)) AS n FROM loaded_events
+  WHERE event_type = 'PushEvent' AND event_id IS NOT NULL AND repo_id IS NOT NULL AND actor_id IS NOT NULL AND {HUMAN_SQL} GROUP BY ALL),
+people AS (SELECT repo_id, actor_id, CAST(sum(n) AS BIGINT) AS own FROM once GROUP BY ALL HAVING sum(n) >= 1),
+lists AS (SELECT repo_id, list(own ORDER BY own DESC) AS sizes FROM people GROUP BY repo_id)
+SELECT repo_id, CAST(list_sum(sizes) AS BIGINT) AS commits, len(sizes) AS developers, sizes[1] * 100.0 / list_sum(sizes) AS top_share_pct,
+       list_min([i FOR i IN range(1, len(sizes) + 1) IF list_sum(sizes[1:i]) * 2 >= list_sum(sizes)]) AS half_made_by
+FROM lists
+"""

@@ -25,6 +25,8 @@ CASES = [
     ("event_type_share", reports.event_type_share, reports.EVENT_TYPE_SHARE_SQL),
     ("previous_event", reports.previous_event, reports.PREVIOUS_EVENT_SQL),
     ("find_events", reports.find_events, reports.FIND_EVENTS_SQL),
+    ("developer_retention", reports.developer_retention, reports.DEVELOPER_RETENTION_SQL),
+    ("contributor_concentration", reports.contributor_concentration, reports.CONTRIBUTOR_CONCENTRATION_SQL),
     ("load_latency", reports.load_latency, reports.LOAD_LATENCY_SQL),
     ("trending_repos", reports.trending_repos, reports.TRENDING_REPOS_SQL),
     ("missing_discussion_items", discussions.missing_discussion_items, discussions.MISSING_DISCUSSION_ITEMS_SQL),

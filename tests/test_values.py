@@ -174,3 +174,13 @@ def test_commits_and_where_they_appear_first(spark):
         (2, 0, "x", "Ada", True, True),
     ]
     assert {r.message for r in extract_commits(checked(spark, lines)).collect()} == {"fix\n\nü"}
+
+
+def test_lives_of_pull_requests(spark):
+    def change(hour, action, merged=None, number=3, kind="PullRequestEvent", event_id="1", repo="org/b"):
+        return event(kind, {"action": action, "pull_request": {"number": number, "merged": merged}}, created_at=f"2024-06-20T{hour:02d}:30:00Z", id=event_id, repo={"id": 7, "name": repo})
+
+    review = lambda hour, event_id, number=3: change(hour, "created", None, number, "PullRequestReviewEvent", event_id)
+    lines = [change(1, "opened"), change(2, "opened"), review(3, "r1"), review(3, "r1"), review(4, "r2"), change(5, "closed", False), change(6, "reopened"), change(7, "closed", True, repo="org/new"), change(8, "closed", True, 4), review(1, "r3", 5), change(9, "opened", None, None)]
+    got = {r.pr_number: tuple(x.hour if isinstance(x, dt.datetime) else x for x in r)[2:] for r in A.pull_request_lifecycle(widen_events(checked(spark, lines), AS_OF)).collect()}
+    assert got == {3: (1, 3, 7, 7, 2, 6.0), 4: (None, None, 8, 8, 0, None)}
