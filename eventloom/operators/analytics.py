@@ -389,3 +389,24 @@ def contributor_concentration(events: DataFrame) -> DataFrame:
         (F.max("own") * 100.0 / F.max("commits")).alias("top_share_pct"),
         F.min(F.when(F.col("so_far") * 2 >= F.col("commits"), F.col("place"))).cast("bigint").alias("half_made_by"),
     )
+
+
+def release_changelog(wide: DataFrame) -> DataFrame:
+    """For every published release the pull requests merged since the one before it.
+
+    Releases and merges of a repository make one timeline, read from its end, so each merge
+    meets the release that follows it last.
+    """
+    rows, at = wide.where(F.col("repo_id").isNotNull()), F.col("created_at")
+    published = (F.col("event_type") == "ReleaseEvent") & F.col("release_tag_name").isNotNull() & ~F.coalesce("release_draft", F.lit(False))
+    releases = rows.where(published).groupBy("repo_id", "release_tag_name").agg(F.min(at).alias("released_at"))
+    changes = rows.where((F.col("event_type") == "PullRequestEvent") & F.col("pr_number").isNotNull())
+    merges = changes.groupBy("repo_id", "pr_number").agg(
+        F.min(F.when(F.col("pr_merged"), at)).alias("merged_at"),
+        F.max_by("pr_title", F.when(F.col("pr_title").isNotNull(), F.struct("created_at", "pr_title"))).alias("pr_title"),
+    ).where(F.col("merged_at").isNotNull())
+    release = F.struct("release_tag_name", "released_at").alias("release")
+    timeline = releases.select("repo_id", F.col("released_at").alias("at"), release).unionByName(merges.withColumn("at", F.col("merged_at")), allowMissingColumns=True)
+    backwards = Window.partitionBy("repo_id").orderBy(F.desc("at"), F.col("release").isNull(), F.desc("release.release_tag_name"))
+    following = timeline.withColumn("release", F.last("release", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+    return following.where(F.col("pr_number").isNotNull() & F.col("release").isNotNull()).select("repo_id", "release.*", "pr_number", "pr_title", "merged_at")

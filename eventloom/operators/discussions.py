@@ -240,3 +240,19 @@ def missing_items(items: DataFrame, users: DataFrame) -> DataFrame:
     )
     count = lambda way, name: F.count_if(F.col("way") == way).alias(name)
     return references.groupBy("item_id").agg(count("reply", "replies"), count("list", "listed_by"), count("user", "submitted_by"))
+
+
+def thread_summary(stories: DataFrame, comments: DataFrame) -> DataFrame:
+    """Size, depth and span of every story's discussion, and how many reported comments were not fetched."""
+    threads = comments.where(F.col("story_id").isNotNull()).groupBy("story_id").agg(
+        F.count(F.lit(1)).alias("comment_count"),
+        F.count_distinct("by").alias("commenters"),
+        F.max("depth").alias("max_depth"),
+        F.min("timestamp").alias("first_comment_at"),
+        F.max("timestamp").alias("last_comment_at"),
+    )
+    summary = stories.select("story_id", F.col("descendants").alias("reported")).join(threads, "story_id", "left").fillna(0, ["comment_count", "commenters"])
+    return summary.select(
+        "story_id", "comment_count", "commenters", "max_depth", "first_comment_at", "last_comment_at", "reported",
+        (F.col("reported") - F.col("comment_count")).alias("missing"),
+    )

@@ -123,6 +123,11 @@ def pull_request_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.pull_request_lifecycle(FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF))
 
 
+def release_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pull requests by the release that first had them."""
+    return A.release_changelog(FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF))
+
+
 def pr_merge_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.pr_merge_rate(FL.widen_events(checked_archive_lines(spark, tables_dir), AS_OF), AS_OF)
 

@@ -59,6 +59,12 @@ def missing_discussion_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DS.missing_items(_items(spark, tables_dir), T.forum_users(spark, tables_dir))
 
 
+def thread_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every story's discussion against the comment count that its source reports."""
+    items = _items(spark, tables_dir)
+    return DS.thread_summary(DS.stories(items, AS_OF), DS.comments(items, AS_OF))
+
+
 def comment_subtree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DS.comment_subtree(DS.comments(_items(spark, tables_dir), AS_OF))
 

@@ -9,6 +9,7 @@ import pytest
 
 from eventloom.operators import discussions as DS
 from eventloom.operators.threads import resolve_chains
+from eventloom.plans import discussions
 from tests.conftest import tables
 
 AS_OF = "2024-06-29T00:00:00Z"
@@ -189,3 +190,15 @@ def test_registrable_domain_rules(spark):
     rows = spark.createDataFrame([(i, h) for i, h in enumerate(hosts)], "story_id int, domain string")
     got = {r.story_id: r.registrable for r in DS.registrable_domain(rows, "domain", suffixes, "story_id").collect()}
     assert got == {0: "example.co.test", 1: "example.test", 2: None, 3: "example.test", 4: None, 5: None, 6: None}
+
+
+def test_thread_summaries_add_up(spark):
+    folder = tables("odd")
+    comments = [r for r in discussions.discussion_comments(spark, folder).collect() if r.story_id is not None]
+    rows = {r.story_id: r for r in discussions.thread_summary(spark, folder).collect()}
+    assert rows.keys() == {r.story_id for r in discussions.discussion_stories(spark, folder).collect()}
+    for story, r in rows.items():
+        own = [c for c in comments if c.story_id == story]
+        assert (r.comment_count, r.commenters) == (len(own), len({c.by for c in own} - {None}))
+        assert (r.max_depth, r.first_comment_at) == (max((c.depth for c in own), default=None), min((c.timestamp for c in own), default=None))
+        assert r.missing == (None if r.reported is None else r.reported - len(own))

@@ -184,3 +184,11 @@ def test_lives_of_pull_requests(spark):
     lines = [change(1, "opened"), change(2, "opened"), review(3, "r1"), review(3, "r1"), review(4, "r2"), change(5, "closed", False), change(6, "reopened"), change(7, "closed", True, repo="org/new"), change(8, "closed", True, 4), review(1, "r3", 5), change(9, "opened", None, None)]
     got = {r.pr_number: tuple(x.hour if isinstance(x, dt.datetime) else x for x in r)[2:] for r in A.pull_request_lifecycle(widen_events(checked(spark, lines), AS_OF)).collect()}
     assert got == {3: (1, 3, 7, 7, 2, 6.0), 4: (None, None, 8, 8, 0, None)}
+
+
+def test_changelog_of_releases(spark):
+    merge = lambda hour, number, repo=7: event("PullRequestEvent", {"action": "closed", "pull_request": {"number": number, "merged": True, "title": f"T{number}"}}, created_at=f"2024-06-20T{hour:02d}:00:00Z", repo={"id": repo, "name": "x"})
+    release = lambda hour, tag, draft=False: event("ReleaseEvent", {"action": "published", "release": {"tag_name": tag, "draft": draft}}, created_at=f"2024-06-20T{hour:02d}:00:00Z", repo={"id": 7, "name": "x"})
+    lines = [merge(1, 1), merge(3, 2), merge(3, 2), merge(4, 3), merge(9, 4), merge(1, 5, 8), release(2, "draft", True), release(3, "v1"), release(5, "v3"), release(5, "v2"), release(6, "v1")]
+    got = {(r.repo_id, r.pr_number, r.pr_title, r.release_tag_name, r.released_at.hour, r.merged_at.hour) for r in A.release_changelog(widen_events(checked(spark, lines), AS_OF)).collect()}
+    assert got == {(7, 1, "T1", "v1", 3, 1), (7, 2, "T2", "v1", 3, 3), (7, 3, "T3", "v2", 5, 4)}
