@@ -28,7 +28,7 @@ from eventloom.llm.frames import table
 
 GRAM, WINDOW = 4, 8  # powers of two
 UNIT = r"(\S{1,8})"
-RANGE_BYTES, MOST_RANGES = 1 << 24, 10_000  # text that one task holds in order, and ranges at most
+RANGE_BYTES, MOST_RANGES = 1 << 21, 10_000  # text that one task holds in order, and ranges at most
 LOW = 0x7FFFFFFF  # bits that hold a position
 
 
